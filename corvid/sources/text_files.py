@@ -177,7 +177,8 @@ def _bad_title(title: Column) -> Column:
 
 
 def _bad_links(links: Column) -> Column:
-    return F.exists(links, lambda x: x.isNull() | _has_break(x) | x.contains(LINK_SEP) | (x == ""))
+    """Links that would not read back. A tab is allowed: readers split at the first tab only."""
+    return F.exists(links, lambda x: x.isNull() | x.contains("\n") | x.contains("\r") | x.contains(LINK_SEP) | (x == ""))
 
 
 def adjacency_lines(df: DataFrame) -> DataFrame:
