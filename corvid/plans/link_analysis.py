@@ -232,14 +232,19 @@ def approx_pagerank(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS,
 
 # ---------------------------------------------------------------- stored states
 
+def stored_states(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored rank-state lines, exact repeats of a line within an iteration kept once."""
+    return read_table(spark, tables_dir, "rank_state").dropDuplicates(["iteration", "line"])
+
+
 def rank_state_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(iteration, title, rank, links) of every stored rank-state line."""
-    return parse_rank_state(read_table(spark, tables_dir, "rank_state"), keep=["iteration"])
+    return parse_rank_state(stored_states(spark, tables_dir), keep=["iteration"])
 
 
 def last_state(spark: SparkSession, tables_dir: str, max_iteration: int | None = None) -> tuple[DataFrame, int | None]:
     """The parsed lines of the highest stored iteration (at most ``max_iteration``)."""
-    states = read_table(spark, tables_dir, "rank_state")
+    states = stored_states(spark, tables_dir)
     if max_iteration is not None:
         states = states.where(F.col("iteration") <= max_iteration)
     k = states.agg(F.max("iteration")).first()[0]

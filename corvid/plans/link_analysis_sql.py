@@ -83,7 +83,7 @@ state AS (
   SELECT iteration,
          split_part(line, chr(9), 1) AS title,
          substr(line, strpos(line, chr(9)) + 1) AS rest
-  FROM rank_state WHERE strpos(line, chr(9)) > 0
+  FROM (SELECT DISTINCT iteration, line FROM rank_state) WHERE strpos(line, chr(9)) > 0
 ),
 typed AS (
   SELECT iteration, title,
