@@ -172,8 +172,16 @@ def write_scores(df: DataFrame, path: str, key_col: str, value_col: str, order:
     out.select(score_lines(df, key_col, value_col).alias("value")).write.mode(mode).text(path)
 
 
-def _bad_title(title: Column) -> Column:
-    return title.isNull() | title.startswith("#") | _has_break(title) | title.contains(TERM_DOC_SEP) | title.contains(LINK_SEP)
+def _bad_title(title: Column, strict: bool = False) -> Column:
+    """Titles that would not read back: null, or holding a tab or line break.
+
+    A title ends at the first tab, so '#' and '#####' inside it are harmless;
+    ``strict`` rejects them too, along with the link delimiter.
+    """
+    bad = title.isNull() | _has_break(title)
+    if strict:
+        bad = bad | title.startswith("#") | title.contains(TERM_DOC_SEP) | title.contains(LINK_SEP)
+    return bad
 
 
 def _bad_links(links: Column) -> Column:
@@ -181,21 +189,21 @@ def _bad_links(links: Column) -> Column:
     return F.exists(links, lambda x: x.isNull() | x.contains("\n") | x.contains("\r") | x.contains(LINK_SEP) | (x == ""))
 
 
-def adjacency_lines(df: DataFrame) -> DataFrame:
-    title = _checked(F.col("title"), _bad_title(F.col("title")), "title cannot be stored as text: ")
+def adjacency_lines(df: DataFrame, strict: bool = False) -> DataFrame:
+    title = _checked(F.col("title"), _bad_title(F.col("title"), strict), "title cannot be stored as text: ")
     links = F.when(_bad_links(F.col("links")), F.raise_error(F.concat(F.lit("links cannot be stored as text for "), F.col("title")))).otherwise(
         F.array_join(F.col("links"), LINK_SEP)
     )
     return df.sortWithinPartitions("title").select(F.concat(title, F.lit("\t"), links).alias("value"))
 
 
-def write_adjacency(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_adjacency(df: DataFrame, path: str, mode: str = "errorifexists", strict: bool = False) -> None:
     """Store (title, links) rows as ``title<TAB>a*#*#*#b`` text."""
-    adjacency_lines(df).write.mode(mode).text(path)
+    adjacency_lines(df, strict).write.mode(mode).text(path)
 
 
-def rank_state_lines(df: DataFrame) -> DataFrame:
-    title = _checked(F.col("title"), _bad_title(F.col("title")), "title cannot be stored as text: ")
+def rank_state_lines(df: DataFrame, strict: bool = False) -> DataFrame:
+    title = _checked(F.col("title"), _bad_title(F.col("title"), strict), "title cannot be stored as text: ")
     links = F.when(_bad_links(F.col("links")), F.raise_error(F.concat(F.lit("links cannot be stored as text for "), F.col("title")))).otherwise(
         F.array_join(F.col("links"), LINK_SEP)
     )
@@ -203,6 +211,6 @@ def rank_state_lines(df: DataFrame) -> DataFrame:
     return df.sortWithinPartitions("title").select(line.alias("value"))
 
 
-def write_rank_state(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_rank_state(df: DataFrame, path: str, mode: str = "errorifexists", strict: bool = False) -> None:
     """Store (title, rank, links) rows as ``title<TAB>rank#####a*#*#*#b`` text."""
-    rank_state_lines(df).write.mode(mode).text(path)
+    rank_state_lines(df, strict).write.mode(mode).text(path)

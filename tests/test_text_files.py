@@ -79,11 +79,22 @@ def test_rank_state_round_trip(spark, out_dir):
     assert back == sorted(rows)
 
 
-@pytest.mark.parametrize("title,links", [("#A", ["x"]), ("A\tB", ["x"]), ("A", ["x*#*#*#y"]), ("A", ["x\ny"])])
-def test_adjacency_rejects_delimiters(spark, tmp_path, title, links):
+@pytest.mark.parametrize("title,links", [("A\tB", ["x"]), ("A\nB", ["x"]), ("A", ["x*#*#*#y"]), ("A", ["x\ny"])])
+def test_adjacency_rejects_what_cannot_be_read_back(spark, tmp_path, title, links):
     df = spark.createDataFrame([(title, links)], "title string, links array<string>")
     with pytest.raises(PySparkException):
         X.write_adjacency(df, str(tmp_path / "bad"))
+    with pytest.raises(PySparkException):
+        X.write_rank_state(df.select("title", F.lit(0.5).alias("rank"), "links"), str(tmp_path / "bad2"))
+
+
+@pytest.mark.parametrize("title", ["#A", "A#####B", "A*#*#*#B"])
+def test_strict_titles(spark, tmp_path, title):
+    df = spark.createDataFrame([(title, ["x"])], "title string, links array<string>")
+    with pytest.raises(PySparkException):
+        X.write_adjacency(df, str(tmp_path / "strict"), strict=True)
+    X.write_adjacency(df, str(tmp_path / "lenient"))
+    assert [(r.title, r.links) for r in X.read_adjacency(spark, str(tmp_path / "lenient")).collect()] == [(title, ["x"])]
 
 
 def test_adjacency_round_trip(spark, out_dir):
