@@ -10,6 +10,7 @@ missing page is lost, and the teleport term is not divided by N.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from corvid.functions.markup import page_links, page_title
 from corvid.session import checkpoint_dir
+from corvid.sources.text_files import parse_rank_state, rank_state_lines, read_lines
 
 DAMPING = 0.85
 
@@ -129,13 +131,14 @@ class PreparedGraph:
     """
 
     vertices: DataFrame
+    adjacency: DataFrame
     cold_edges: DataFrame
     hot_edges: DataFrame
     hot_titles: list[str]
     partitions: int
 
     def release(self) -> None:
-        for df in (self.vertices, self.cold_edges, self.hot_edges):
+        for df in (self.vertices, self.adjacency, self.cold_edges, self.hot_edges):
             df.unpersist()
 
 
@@ -148,7 +151,8 @@ def prepare_graph(graph: DataFrame, partitions: int | None = None, hot_share: fl
     """
     spark = graph.sparkSession
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vertices = graph.select("title").repartition(p, "title").persist()
+    adjacency = graph.select("title", "links").repartition(p, "title").persist()
+    vertices = adjacency.select("title")
     edges = graph_edges(graph)
     to_pages = edges.join(vertices.select(F.col("title").alias("dst")), "dst", "left_semi")
     weighted = to_pages.groupBy("src", "dst").agg((F.count(F.lit(1)) / F.first("out")).alias("w")).persist()
@@ -166,7 +170,7 @@ def prepare_graph(graph: DataFrame, partitions: int | None = None, hot_share: fl
     cold.count()
     hot_edges.count()
     weighted.unpersist()
-    return PreparedGraph(vertices, cold, hot_edges, hot, p)
+    return PreparedGraph(vertices, adjacency, cold, hot_edges, hot, p)
 
 
 def co_partitioned_ranks(ranks: DataFrame, prepared: PreparedGraph) -> DataFrame:
@@ -194,20 +198,33 @@ def iterate_pagerank(
     damping: float = DAMPING,
     on_round=None,
     until: float | None = None,
+    state_dir: str | None = None,
+    first_round: int = 0,
 ) -> tuple[DataFrame, int]:
     """Run up to ``rounds`` rounds; returns (final ranks, rounds run).
 
-    Every round's ranks are checkpointed to the session's reliable checkpoint
-    folder, so lineage stays one round long and a lost executor costs at most
-    one round. ``on_round(i, ranks)`` sees each round's checkpointed ranks.
-    With ``until``, iteration stops after the first round moving no rank by
-    more than ``until``.
+    Every round ends at stored data, so lineage is one round long and a lost
+    executor costs at most one round. With ``state_dir`` the round's
+    ``title<TAB>rank#####links`` state is written to
+    ``state_dir/iteration-<n>`` and the next round reads its ranks back from
+    those files; otherwise the ranks are checkpointed to the session's
+    reliable checkpoint folder. ``on_round(i, ranks)`` sees each round's
+    stored ranks. With ``until``, iteration stops after the first round
+    moving no rank by more than ``until``.
     """
-    checkpoint_dir(prepared.vertices.sparkSession)
+    spark = prepared.vertices.sparkSession
+    checkpoint_dir(spark)
     current = co_partitioned_ranks(ranks, prepared).checkpoint(eager=True)
     done = 0
     for i in range(1, rounds + 1):
-        nxt = run_round(prepared, current, damping).checkpoint(eager=True)
+        nxt = run_round(prepared, current, damping)
+        if state_dir is not None:
+            path = os.path.join(state_dir, f"iteration-{first_round + i}")
+            state = nxt.join(prepared.adjacency, "title", "inner").select("title", "rank", "links")
+            rank_state_lines(state).write.mode("errorifexists").text(path)
+            nxt = parse_rank_state(read_lines(spark, path)).select("title", "rank")
+        else:
+            nxt = nxt.checkpoint(eager=True)
         done = i
         if on_round is not None:
             on_round(i, nxt)

@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,10 +55,11 @@ def term_frequency(counts: DataFrame) -> DataFrame:
 def document_frequency(counts: DataFrame) -> DataFrame:
     """(term, df): number of documents holding each term.
 
-    Counts the non-null ``cnt`` values, which equals the number of postings and
-    keeps the same columns as the TF side, so both read one shared exchange.
+    Counted as postings with a positive ``cnt`` (all of them). Referring to
+    ``cnt`` keeps this branch's input identical to the TF side's, so both read
+    one shared shuffle of the counts instead of tokenizing the corpus twice.
     """
-    return counts.groupBy("term").agg(F.count("cnt").alias("df"))
+    return counts.groupBy("term").agg(F.sum(F.signum("cnt")).cast("bigint").alias("df"))
 
 
 def corpus_size(files_or_docs: DataFrame, doc_col: str = "doc_id") -> DataFrame:
@@ -91,17 +93,35 @@ def inverse_document_frequency(dfs: DataFrame, n: int, idf: str = "floor") -> Da
     return dfs.select("term", "df", idf_expr(n, F.col("df"), idf).alias("idf"))
 
 
+def broadcast_limit(spark) -> int:
+    """Largest table, in bytes, that jobs broadcast: the session's join threshold."""
+    value = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30}
+    text = value.strip().lower().removesuffix("b")
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(text)
+
+
 def weight_terms(counts: DataFrame, n: int, idf: str = "floor") -> DataFrame:
     """(term, doc_id, tfidf) from (term, doc_id, cnt) and the corpus size ``n``.
 
     Document frequencies are a per-term aggregate joined back on term. The
-    aggregate side has one row per term: adaptive execution broadcasts it when
-    its measured size is small, and otherwise runs a shuffle join whose hot
-    terms (a term in nearly every document) are split over several tasks.
-    A window over the term would instead put all postings of a term in one task.
+    counts are persisted (memory, spilling to disk) so both sides read them
+    once. The per-term table is measured before the join: when its exact
+    byte size is within the broadcast threshold it is broadcast, and the
+    postings keep their (term, doc_id) spread with no shuffle by term;
+    otherwise it is a shuffle join whose hot terms (a term in nearly every
+    document) the adaptive skew join splits over several tasks. A window over
+    the term would instead put all postings of a term in one task.
     """
-    dfs = document_frequency(counts)
-    joined = counts.join(dfs, "term", "inner")
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    dfs = document_frequency(counts).persist(StorageLevel.MEMORY_AND_DISK)
+    size = dfs.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length("term")).alias("chars")).first()
+    table_bytes = (size["rows"] or 0) * 32 + (size["chars"] or 0)
+    limit = broadcast_limit(counts.sparkSession)
+    side = F.broadcast(dfs) if 0 <= table_bytes <= limit and limit > 0 else dfs
+    joined = counts.join(side, "term", "inner")
     tf = F.lit(1.0) + F.log10(F.col("cnt"))
     return joined.select("term", "doc_id", (tf * idf_expr(n, F.col("df"), idf)).alias("tfidf"))
 
@@ -125,7 +145,7 @@ def inverted_index(counts: DataFrame) -> DataFrame:
 
 def vocabulary(counts: DataFrame, n: int, idf: str = "floor") -> DataFrame:
     """(term, total, df, idf): corpus-wide occurrences, document frequency and IDF."""
-    stats = counts.groupBy("term").agg(F.sum("cnt").cast("bigint").alias("total"), F.count("cnt").alias("df"))
+    stats = counts.groupBy("term").agg(F.sum("cnt").cast("bigint").alias("total"), F.sum(F.signum("cnt")).cast("bigint").alias("df"))
     return stats.select("term", "total", "df", idf_expr(n, F.col("df"), idf).alias("idf"))
 
 
@@ -164,7 +184,7 @@ def request_terms(requests: DataFrame) -> DataFrame:
 
     Redelivered requests carry the same id and the same terms, so one copy is kept.
     """
-    once = requests.select("request_id", "terms").dropDuplicates(["request_id"])
+    once = requests.select("request_id", "terms").distinct()
     return once.select("request_id", F.explode(F.array_distinct("terms")).alias("term"))
 
 

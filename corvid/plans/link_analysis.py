@@ -17,7 +17,7 @@ from corvid.functions.markup import page_title
 from corvid.operators import graph as G
 from corvid.operators.text import number_by
 from corvid.session import checkpoint_dir, work_dir
-from corvid.sources.tables import read_table
+from corvid.sources.tables import read_table, spread
 from corvid.sources.text_files import (
     adjacency_lines,
     parse_adjacency,
@@ -35,7 +35,7 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
 
 
 def wiki_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "wiki_pages")
+    return spread(read_table(spark, tables_dir, "wiki_pages").select("line_id", "line"))
 
 
 # ---------------------------------------------------------------- graph building
@@ -119,14 +119,6 @@ def write_ranking(ranking: DataFrame, path: str) -> None:
     ranking.orderBy("position").select(score_lines(ranking, "title", "rank").alias("value")).write.mode("errorifexists").text(path)
 
 
-def _state_writer(graph: DataFrame, folder: str, first_round: int = 0):
-    def write(i: int, ranks: DataFrame) -> None:
-        state = ranks.join(graph, "title", "inner").select("title", "rank", "links")
-        rank_state_lines(state).write.mode("errorifexists").text(os.path.join(folder, f"iteration-{first_round + i}"))
-
-    return write
-
-
 def run_pagerank(
     graph: DataFrame,
     n: int,
@@ -138,14 +130,8 @@ def run_pagerank(
 ) -> tuple[DataFrame, int]:
     """(ranks, rounds run) of a (title, links) graph, starting every page at 1/N."""
     prepared = G.prepare_graph(graph)
-    hooks = [h for h in (on_round, _state_writer(graph, state_dir) if state_dir else None) if h]
-
-    def each(i, r):
-        for h in hooks:
-            h(i, r)
-
     start = G.initial_ranks(prepared.vertices, n)
-    return G.iterate_pagerank(prepared, start, rounds, damping, each if hooks else None, until)
+    return G.iterate_pagerank(prepared, start, rounds, damping, on_round, until, state_dir)
 
 
 def pagerank_of_dump(pages: DataFrame, out_dir: str, rounds: int = ROUNDS) -> DataFrame:
@@ -234,7 +220,7 @@ def approx_pagerank(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS,
 
 def stored_states(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored rank-state lines, exact repeats of a line within an iteration kept once."""
-    return read_table(spark, tables_dir, "rank_state").dropDuplicates(["iteration", "line"])
+    return read_table(spark, tables_dir, "rank_state").distinct()
 
 
 def rank_state_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -274,7 +260,7 @@ def pagerank_resume(spark: SparkSession, tables_dir: str, out_dir: str | None =
     graph = state.select("title", "links").checkpoint(eager=True)
     prepared = G.prepare_graph(graph)
     start = state.select("title", "rank")
-    final, _ = G.iterate_pagerank(prepared, start, rounds - (k or 0), G.DAMPING, _state_writer(graph, os.path.join(out, "rounds"), k or 0))
+    final, _ = G.iterate_pagerank(prepared, start, rounds - (k or 0), G.DAMPING, state_dir=os.path.join(out, "rounds"), first_round=k or 0)
     ranking_path = os.path.join(out, "ranking-table")
     ranked(final).write.mode("errorifexists").parquet(ranking_path)
     stored = spark.read.parquet(ranking_path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from corvid.operators import regression as M
 from corvid.session import work_dir
-from corvid.sources.tables import read_table
+from corvid.sources.tables import read_table, spread
 
 DEFAULT_DATASET = "fleet-telemetry"
 
@@ -20,7 +20,7 @@ def parsed_observations(spark: SparkSession, tables_dir: str, dataset: str | Non
     obs = read_table(spark, tables_dir, "observations")
     if dataset is not None:
         obs = obs.where(F.col("dataset") == dataset)
-    return M.parse_lines(obs)
+    return M.parse_lines(spread(obs))
 
 
 def checked_dataset(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:

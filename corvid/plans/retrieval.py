@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from corvid.operators import text as T
 from corvid.session import work_dir
-from corvid.sources.tables import read_corpus, read_table, visible_files
+from corvid.sources.tables import read_corpus, read_table, spread, visible_files
 from corvid.sources.text_files import (
     parse_term_scores,
     read_lines,
@@ -217,7 +217,7 @@ def index_text_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | N
 # ---------------------------------------------------------------- documents table
 
 def documents_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    docs = spread(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return T.doc_word_count(docs, "text")
 
 

@@ -16,10 +16,26 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "corvid") -> SparkSession:
-    """A session with adaptive execution on and the web UI off."""
+def build_session(
+    master: str = "local[*]",
+    shuffle_partitions: int = 8,
+    app_name: str = "corvid",
+    checkpoints: str | None = None,
+    driver_memory: str | None = None,
+) -> SparkSession:
+    """A session with adaptive execution on and the web UI off.
+
+    ``checkpoints`` names a checkpoint folder for sessions whose configuration
+    has none; a folder already configured is left as it is. ``driver_memory``
+    sizes the driver JVM, which in local mode also runs every task.
+    """
+    builder = SparkSession.builder
+    if checkpoints:
+        builder = builder.config(CHECKPOINT_CONF, checkpoints)
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -42,10 +58,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = sc._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
-    configured = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
+    configured = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
         configured = tempfile.mkdtemp(prefix="corvid-checkpoints-")
-        spark.conf.set(CHECKPOINT_CONF, configured)
     sc.setCheckpointDir(configured)
     return sc._jsc.sc().getCheckpointDir().get()
 

@@ -46,6 +46,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when the scan yields fewer splits than there are cores.
+
+    A small input stored as one Parquet row group is read by a single task, which
+    would then do all of the per-row regex work alone. Large inputs have many
+    splits and pass through unchanged, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def visible_files(files: DataFrame) -> DataFrame:
     """File listing rows of documents: (file_id, doc_id), hidden base names removed."""
     named = files.select("file_id", base_name(F.col("path")).alias("doc_id"))
@@ -55,11 +68,13 @@ def visible_files(files: DataFrame) -> DataFrame:
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """Corpus lines with repeated deliveries removed.
 
-    A (file_id, line_no) pair names one line; later copies are exact repeats, so
-    one row per pair is kept. The shuffle is keyed by the pair, which spreads
-    even a file holding a large share of the corpus over all tasks.
+    A (file_id, line_no) pair names one line and later copies are exact
+    repeats, so a plain DISTINCT keeps one row per pair. It runs as a hash
+    aggregate (a keyed dropDuplicates would sort to pick a first value), and
+    its shuffle spreads even a file holding a large share of the corpus over
+    all tasks.
     """
-    return lines.select("file_id", "line_no", "line").dropDuplicates(["file_id", "line_no"])
+    return lines.select("file_id", "line_no", "line").distinct()
 
 
 def corpus_documents(files: DataFrame, lines: DataFrame) -> DataFrame:

@@ -19,10 +19,12 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session("local[8]", shuffle_partitions=8, app_name="corvid-tests")
+    from pyspark import SparkConf
+
+    preset = SparkConf().get(CHECKPOINT_CONF, None)
+    own = None if preset else str(tmp_path_factory.mktemp("checkpoints"))
+    session = build_session("local[8]", shuffle_partitions=8, app_name="corvid-tests", checkpoints=own, driver_memory="8g")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get(CHECKPOINT_CONF, None):
-        session.conf.set(CHECKPOINT_CONF, str(tmp_path_factory.mktemp("checkpoints")))
     yield session
     session.stop()
 
