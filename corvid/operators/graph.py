@@ -142,21 +142,28 @@ class PreparedGraph:
             df.unpersist()
 
 
-def prepare_graph(graph: DataFrame, partitions: int | None = None, hot_share: float = 0.25) -> PreparedGraph:
+def prepare_graph(
+    graph: DataFrame, partitions: int | None = None, hot_share: float = 0.25, edges_per_partition: int = 50_000
+) -> PreparedGraph:
     """Weight and lay out the edges of a (title, links) graph for PageRank rounds.
 
     Each edge carries w = multiplicity / out(src); repeated links are merged.
     Links to titles that are not pages are dropped here: they carry rank nowhere.
-    A source is hot when its edges exceed ``hot_share`` of an even partition.
+    Unless given, the partition count grows with the edge count (one per
+    ``edges_per_partition``) up to the session's shuffle partitions, so small
+    graphs do not pay for idle tasks in every round. A source is hot when its
+    edges exceed ``hot_share`` of an even partition.
     """
     spark = graph.sparkSession
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    adjacency = graph.select("title", "links").repartition(p, "title").persist()
-    vertices = adjacency.select("title")
     edges = graph_edges(graph)
-    to_pages = edges.join(vertices.select(F.col("title").alias("dst")), "dst", "left_semi")
+    to_pages = edges.join(graph.select(F.col("title").alias("dst")), "dst", "left_semi")
     weighted = to_pages.groupBy("src", "dst").agg((F.count(F.lit(1)) / F.first("out")).alias("w")).persist()
     total = weighted.count()
+    if partitions is None:
+        p = max(1, min(p, -(-total // edges_per_partition)))
+    adjacency = graph.select("title", "links").repartition(p, "title").persist()
+    vertices = adjacency.select("title")
     threshold = max(1, int(hot_share * total / p))
     per_src = weighted.groupBy("src").agg(F.count(F.lit(1)).alias("k"))
     hot = [r["src"] for r in per_src.where(F.col("k") > threshold).select("src").collect()]
@@ -200,6 +207,7 @@ def iterate_pagerank(
     until: float | None = None,
     state_dir: str | None = None,
     first_round: int = 0,
+    check_every: int = 1,
 ) -> tuple[DataFrame, int]:
     """Run up to ``rounds`` rounds; returns (final ranks, rounds run).
 
@@ -209,8 +217,9 @@ def iterate_pagerank(
     ``state_dir/iteration-<n>`` and the next round reads its ranks back from
     those files; otherwise the ranks are checkpointed to the session's
     reliable checkpoint folder. ``on_round(i, ranks)`` sees each round's
-    stored ranks. With ``until``, iteration stops after the first round
-    moving no rank by more than ``until``.
+    stored ranks. With ``until``, iteration stops after the first checked
+    round moving no rank by more than ``until``; rounds are checked every
+    ``check_every`` rounds, each check being one more small job.
     """
     spark = prepared.vertices.sparkSession
     checkpoint_dir(spark)
@@ -228,7 +237,7 @@ def iterate_pagerank(
         done = i
         if on_round is not None:
             on_round(i, nxt)
-        if until is not None:
+        if until is not None and i % check_every == 0:
             moved = nxt.join(current.withColumnRenamed("rank", "old"), "title", "inner").agg(
                 F.max(F.abs(F.col("rank") - F.col("old"))).alias("d")
             ).first()["d"]
@@ -240,6 +249,20 @@ def iterate_pagerank(
     return current, done
 
 
+def converge_pagerank(
+    prepared: PreparedGraph, ranks: DataFrame, max_change: float = 1e-10, damping: float = DAMPING, max_rounds: int = 1000
+) -> DataFrame:
+    """Iterate from ``ranks`` until no rank moves more than ``max_change`` in a round.
+
+    Changes shrink by about the damping factor per round, so the distance
+    left to the fixed point is about max_change * d / (1 - d); with every
+    rank at least 1 - d, the default leaves each rank far within 1e-6
+    (relative) of it. Each round is checkpointed.
+    """
+    current, _ = iterate_pagerank(prepared, ranks, max_rounds, damping, until=max_change, check_every=5)
+    return current
+
+
 def rank_positions(ranks: DataFrame) -> list[Column]:
     """The ranking order: rank descending (NaN first), then title in byte order."""
     return [F.desc("rank"), F.asc("title")]

@@ -103,7 +103,7 @@ def broadcast_limit(spark) -> int:
     return int(text)
 
 
-def weight_terms(counts: DataFrame, n: int, idf: str = "floor") -> DataFrame:
+def weight_terms(counts: DataFrame, n: int, idf: str = "floor", cache: bool = True) -> DataFrame:
     """(term, doc_id, tfidf) from (term, doc_id, cnt) and the corpus size ``n``.
 
     Document frequencies are a per-term aggregate joined back on term. The
@@ -114,7 +114,15 @@ def weight_terms(counts: DataFrame, n: int, idf: str = "floor") -> DataFrame:
     otherwise it is a shuffle join whose hot terms (a term in nearly every
     document) the adaptive skew join splits over several tasks. A window over
     the term would instead put all postings of a term in one task.
+
+    With ``cache=False`` nothing is persisted (for callers that build many
+    indexes in one session); the per-term side is then planned by adaptive
+    execution from its measured size.
     """
+    if not cache:
+        joined = counts.join(document_frequency(counts), "term", "inner")
+        tf = F.lit(1.0) + F.log10(F.col("cnt"))
+        return joined.select("term", "doc_id", (tf * idf_expr(n, F.col("df"), idf)).alias("tfidf"))
     counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     dfs = document_frequency(counts).persist(StorageLevel.MEMORY_AND_DISK)
     size = dfs.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length("term")).alias("chars")).first()
