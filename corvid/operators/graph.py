@@ -11,6 +11,7 @@ missing page is lost, and the teleport term is not divided by N.
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -223,6 +224,28 @@ def iterate_pagerank(
     """
     spark = prepared.vertices.sparkSession
     checkpoint_dir(spark)
+    with shuffle_partitions(spark, prepared.partitions):
+        return _iterate(prepared, ranks, rounds, damping, on_round, until, state_dir, first_round, check_every)
+
+
+@contextmanager
+def shuffle_partitions(spark, n: int):
+    """Run a block with ``spark.sql.shuffle.partitions`` set to ``n``, then restore it.
+
+    The per-round aggregation then shuffles into the graph's own partitioning,
+    so the vertices and edges it meets are never reshuffled.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _iterate(prepared, ranks, rounds, damping, on_round, until, state_dir, first_round, check_every):
+    spark = prepared.vertices.sparkSession
     current = co_partitioned_ranks(ranks, prepared).checkpoint(eager=True)
     done = 0
     for i in range(1, rounds + 1):
