@@ -150,34 +150,34 @@ def prepare_graph(
 
     Each edge carries w = multiplicity / out(src); repeated links are merged.
     Links to titles that are not pages are dropped here: they carry rank nowhere.
-    Unless given, the partition count grows with the edge count (one per
+    Unless given, the partition count grows with the link count (one per
     ``edges_per_partition``) up to the session's shuffle partitions, so small
     graphs do not pay for idle tasks in every round. A source is hot when its
-    edges exceed ``hot_share`` of an even partition.
+    links exceed ``hot_share`` of an even partition; one small aggregate of
+    the out-degrees finds the total and the largest degree, and the hot
+    titles are listed only when that degree is over the threshold.
     """
     spark = graph.sparkSession
     p = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = graph_edges(graph)
-    to_pages = edges.join(graph.select(F.col("title").alias("dst")), "dst", "left_semi")
-    weighted = to_pages.groupBy("src", "dst").agg((F.count(F.lit(1)) / F.first("out")).alias("w")).persist()
-    total = weighted.count()
+    degree = F.size("links")
+    stats = graph.agg(F.sum(degree).alias("total"), F.max(degree).alias("top")).first()
+    total, top = int(stats["total"] or 0), int(stats["top"] or 0)
     if partitions is None:
         p = max(1, min(p, -(-total // edges_per_partition)))
+    threshold = max(1, int(hot_share * total / p))
+    hot = [r["title"] for r in graph.where(degree > threshold).select("title").collect()] if top > threshold else []
     adjacency = graph.select("title", "links").repartition(p, "title").persist()
     vertices = adjacency.select("title")
-    threshold = max(1, int(hot_share * total / p))
-    per_src = weighted.groupBy("src").agg(F.count(F.lit(1)).alias("k"))
-    hot = [r["src"] for r in per_src.where(F.col("k") > threshold).select("src").collect()]
+    edges = graph_edges(graph)
+    to_pages = edges.join(graph.select(F.col("title").alias("dst")), "dst", "left_semi")
+    weighted = to_pages.groupBy("src", "dst").agg((F.count(F.lit(1)) / F.first("out")).alias("w"))
     if hot:
         is_hot = F.col("src").isin(hot)
         cold = weighted.where(~is_hot).repartition(p, "src").persist()
         hot_edges = weighted.where(is_hot).repartition(p, "src", "dst").persist()
     else:
         cold = weighted.repartition(p, "src").persist()
-        hot_edges = weighted.where(F.lit(False)).persist()
-    cold.count()
-    hot_edges.count()
-    weighted.unpersist()
+        hot_edges = weighted.where(F.lit(False))
     return PreparedGraph(vertices, adjacency, cold, hot_edges, hot, p)
 
 
@@ -246,7 +246,7 @@ def shuffle_partitions(spark, n: int):
 
 def _iterate(prepared, ranks, rounds, damping, on_round, until, state_dir, first_round, check_every):
     spark = prepared.vertices.sparkSession
-    current = co_partitioned_ranks(ranks, prepared).checkpoint(eager=True)
+    current = co_partitioned_ranks(ranks, prepared)
     done = 0
     for i in range(1, rounds + 1):
         nxt = run_round(prepared, current, damping)
