@@ -53,6 +53,8 @@ CASES = [
     (L.pagerank_resume, LS.PAGERANK_RESUME_SQL, ["title"]),
     (R.validate_observations, RS.VALIDATE_OBSERVATIONS_SQL, ["dataset", "line_no"]),
     (R.gram_matrix, RS.GRAM_MATRIX_SQL, ["dataset", "i", "j"]),
+    (R.read_observations, RS.READ_OBSERVATIONS_SQL, ["line_no"]),
+    (R.design_matrix, RS.DESIGN_MATRIX_SQL, ["line_no"]),
     (R.moment_vector, RS.MOMENT_VECTOR_SQL, ["dataset", "i"]),
 ]
 
