@@ -131,7 +131,11 @@ def run_pagerank(
     """(ranks, rounds run) of a (title, links) graph, starting every page at 1/N."""
     prepared = G.prepare_graph(graph)
     start = G.initial_ranks(prepared.vertices, n)
-    return G.iterate_pagerank(prepared, start, rounds, damping, on_round, until, state_dir)
+    try:
+        return G.iterate_pagerank(prepared, start, rounds, damping, on_round, until, state_dir)
+    finally:
+        # the final ranks are read from stored rounds, not from these caches
+        prepared.release()
 
 
 def pagerank_of_dump(pages: DataFrame, out_dir: str, rounds: int = ROUNDS) -> DataFrame:
@@ -213,6 +217,7 @@ def approx_pagerank(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS,
                 break
         else:
             current = nxt
+    prepared.release()
     return current.select("title", "rank")
 
 
@@ -261,6 +266,7 @@ def pagerank_resume(spark: SparkSession, tables_dir: str, out_dir: str | None =
     prepared = G.prepare_graph(graph)
     start = state.select("title", "rank")
     final, _ = G.iterate_pagerank(prepared, start, rounds - (k or 0), G.DAMPING, state_dir=os.path.join(out, "rounds"), first_round=k or 0)
+    prepared.release()
     ranking_path = os.path.join(out, "ranking-table")
     ranked(final).write.mode("errorifexists").parquet(ranking_path)
     stored = spark.read.parquet(ranking_path)
