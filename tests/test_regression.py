@@ -52,6 +52,7 @@ def test_fewer_rows_than_features_is_singular(spark):
     assert [(r.status, r.i, r.beta) for r in got] == [("singular", None, None)]
 
 
+# made-up data sets, each with one deliberately broken line
 @pytest.mark.parametrize(
     "rows,reason",
     [

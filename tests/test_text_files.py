@@ -37,6 +37,7 @@ def test_term_scores_reject_unstorable_doc_ids(spark, tmp_path, doc):
 
 
 def test_parse_term_scores_rules(spark):
+    # made-up stored lines, several deliberately malformed
     lines = _lines(
         spark,
         [
