@@ -125,3 +125,7 @@ SELECT title, rank, CAST(row_number() OVER (ORDER BY rank DESC, title COLLATE "C
 
 # The stored states hold rounds 3 and 4, so a resumed run continues from round 4.
 PAGERANK_RESUME_SQL = _resume_sql(4)
+
+RANK_STATE_ROUND_TRIP_SQL = "WITH" + _PARSED + "\nSELECT title, 1.0 / n.n AS rank, links FROM graph CROSS JOIN n"
+
+LINK_GRAPH_WITH_DEGREE_SQL = "WITH" + _PARSED + "\nSELECT title, links, CAST(len(links) AS BIGINT) AS out_degree FROM graph"

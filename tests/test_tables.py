@@ -39,6 +39,7 @@ CASES = [
     (L.page_count, LS.PAGE_COUNT_SQL, []),
     (L.link_graph, LS.LINK_GRAPH_SQL, ["title"]),
     (L.adjacency_round_trip, LS.LINK_GRAPH_SQL, ["title"]),
+    (L.rank_state_round_trip, LS.RANK_STATE_ROUND_TRIP_SQL, ["title"]),
     (L.out_degree, LS.OUT_DEGREE_SQL, ["title"]),
     (L.initial_ranks, LS.INITIAL_RANKS_SQL, ["title"]),
     (L.rank_contributions, LS.RANK_CONTRIBUTIONS_SQL, []),
