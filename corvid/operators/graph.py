@@ -230,18 +230,23 @@ def iterate_pagerank(
 
 @contextmanager
 def shuffle_partitions(spark, n: int):
-    """Run a block with ``spark.sql.shuffle.partitions`` set to ``n``, then restore it.
+    """Run a block with ``spark.sql.shuffle.partitions`` set to ``n`` and adaptive execution off.
 
     The per-round aggregation then shuffles into the graph's own partitioning,
-    so the vertices and edges it meets are never reshuffled.
+    so the vertices and edges it meets are never reshuffled. The rounds need
+    no runtime re-planning (the layout is fixed and hot sources are split
+    explicitly), and without it a round runs as one job instead of one job
+    per stage. Both settings are restored afterwards.
     """
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(n))
+    settings = {"spark.sql.shuffle.partitions": str(n), "spark.sql.adaptive.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def _iterate(prepared, ranks, rounds, damping, on_round, until, state_dir, first_round, check_every):
