@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from corvid.llm.embedding_dedup import near_duplicate_vectors
 from corvid.llm.language_id import identify_languages, learn_languages
+from corvid.llm.language_model import score_texts
 from corvid.llm.nearest_neighbours import nearest_neighbours
 from corvid.llm.ngram_jaccard import similar_documents
 from corvid.llm.packing import pack_documents
 from corvid.llm.personal_data import find_personal_data
+from corvid.llm.repeated_passages import remove_repeated_passages
 from corvid.llm.source_mixing import mix_sources
 from corvid.llm.url_filter import hosts_with_terms, judge_urls
 from corvid.sources.tables import read_table
@@ -70,3 +72,14 @@ def vector_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 embeddings of largest inner product for every twentieth one."""
     return nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log10 probability under a model of nine tenths of them, beside that by word counts alone."""
+    scores = score_texts(read_table(spark, tables_dir, "documents"), ~held_out(10))
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte")
+
+
+def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the strings of 100 bytes that occur earlier in the corpus, as sizes and a digest of the rest."""
+    return remove_repeated_passages(read_table(spark, tables_dir, "documents")).drop("kept_text")

@@ -43,6 +43,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 _VALUES = _byte_values()
+_PLAIN_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -55,6 +56,14 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return tables
 
 
+def byte_sums(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sums from which ``(sums[b] - sums[a]) * inverse[a]`` hashes the bytes from a to b, and ``inverse``."""
+    power, inverse = _power_tables(len(raw))
+    sums = np.zeros(len(raw) + 1, dtype=np.uint64)
+    np.cumsum(_PLAIN_VALUES[raw] * power[: len(raw)], out=sums[1:])
+    return sums, inverse
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string array, end to end, and the n + 1 offsets of its texts; null is empty."""
     texts = texts.fill_null("") if texts.null_count else texts
