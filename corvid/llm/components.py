@@ -46,12 +46,12 @@ def join_roots(parent: np.ndarray, one: int, others: np.ndarray) -> None:
         parent[np.isin(parent, roots)] = roots[0]
 
 
-def links_within(members: DataFrame, payload: list[str], compare: Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]], most: int = 512) -> DataFrame:
+def links_within(members: DataFrame, compare: Callable[[pa.Table], Callable[[int, np.ndarray], np.ndarray]]) -> DataFrame:
     """Edges (a, b) that connect exactly the linked members of each group, without listing its pairs.
 
-    ``members``: (grp, member, *payload). A group of over ``most`` members is split by
-    a hash, and every two parts meet in a task of their own, so no task holds more
-    than about twice ``most`` members however large a group is. ``compare(table)``
+    ``members``: (grp, member, parts, part, ...), as numbered_parts gives them. Every two
+    parts of a group meet in a task of their own, so no task holds more than two parts
+    however large a group is. ``compare(table)``
     returns a function of (i, others) that tells which of the rows ``others`` link to
     row i; rows that are already connected are not asked about. Each task returns one
     edge a member at most.
@@ -70,7 +70,7 @@ def links_within(members: DataFrame, payload: list[str], compare: Callable[[pa.T
         hung = np.flatnonzero(parent != np.arange(len(ids)))
         return pa.table({"a": ids[hung], "b": ids[parent[hung]]})
 
-    return dealt_in_parts(members, most).groupBy("grp", "low", "high").applyInArrow(connect, EDGES)
+    return meetings(members).groupBy("grp", "low", "high").applyInArrow(connect, EDGES)
 
 
 def hash_part(column: str) -> Column:
@@ -78,12 +78,13 @@ def hash_part(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.col("parts")).cast("int")
 
 
-def dealt_in_parts(members: DataFrame, most: int) -> DataFrame:
-    """Members (grp, member, ...) once for each pair of parts (low, high) in which they meet others of their group.
-
-    A group has a part for every ``most`` members; ``part`` is the member's own.
-    """
+def numbered_parts(members: DataFrame, most: int) -> DataFrame:
+    """Members (grp, member, ...) with the number of parts of their group, one for every ``most`` members, and their own part."""
     sizes = members.groupBy("grp").agg(F.ceil(F.count("*") / most).cast("int").alias("parts"))
-    dealt = members.join(sizes, "grp").withColumn("part", hash_part("member"))
-    met = dealt.withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
+    return members.join(sizes, "grp").withColumn("part", hash_part("member"))
+
+
+def meetings(members: DataFrame) -> DataFrame:
+    """Members with numbered parts, once for each pair of parts (low, high) in which they meet others of their group."""
+    met = members.withColumn("other", F.explode(F.expr("sequence(0, parts - 1)")))
     return met.select("*", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).drop("other", "parts")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corvid.llm.components import connected_components, dealt_in_parts, join_roots
+from corvid.llm.components import connected_components, join_roots, meetings, numbered_parts
 from corvid.llm.storage import stored
 from corvid.llm.vectors import codebook, matrix, sampled, squared_distances, usable_vectors
 
@@ -111,7 +111,7 @@ def near_duplicate_vectors(table: DataFrame, threshold: float = 0.98, target_rec
             links[rest][counted] += copies[i]
         return pa.table({"a": ids, "b": ids[parent], "n": links})
 
-    met = stored(dealt_in_parts(visits, 256).groupBy("grp", "low", "high").applyInArrow(compare, "a bigint, b bigint, n bigint"), "vector-links")
+    met = stored(meetings(numbered_parts(visits, 256)).groupBy("grp", "low", "high").applyInArrow(compare, "a bigint, b bigint, n bigint"), "vector-links")
     components = connected_components(met.select("a", "b")).withColumnRenamed("node", "set_id")
     found = same.join(met.groupBy(F.col("a").alias("set_id")).agg(F.sum("n").alias("n")), "set_id", "left").join(components, "set_id", "left")
     found = found.select("label", "embedding", "first_id", F.coalesce("component", "set_id").alias("component"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n"))

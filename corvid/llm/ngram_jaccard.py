@@ -18,12 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corvid.llm.components import connected_components, links_within
+from corvid.llm.components import connected_components, links_within, numbered_parts
 from corvid.llm.storage import stored
 from corvid.llm.words import mix, shingles, slices, word_hashes
 
-SKETCH_BITS = 512
+SKETCH_BITS = 2048
 SMALL_GROUP = 24
+#: Members of a large group, or of a family of near copies, that one task compares with as many others.
+MOST_TOGETHER = 2048
 BROADCAST_ROWS = 1 << 20
 
 
@@ -161,8 +163,8 @@ def _token_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
         words, ends = word_hashes(part.column("text"))
         sets = [np.unique(shingles(words[a:b], size)) for a, b in zip(ends[:-1], ends[1:])]
         right = np.array([len(t) > 0 and set_id(t) == want for t, want in zip(sets, part.column("member").to_pylist())], dtype=bool)
-        columns = [part.column("grp"), part.column("member"), pa.array([len(t) for t in sets], pa.int64()), pa.array([parity_sketch(t) for t in sets], pa.binary()), pa.array([t.tobytes() for t in sets], pa.binary())]
-        yield pa.RecordBatch.from_arrays(columns, names=["grp", "member", "n_shingles", "sketch", "tokens"]).filter(pa.array(right))
+        columns = [*(part.column(c) for c in ("grp", "member", "parts", "part")), pa.array([len(t) for t in sets], pa.int64()), pa.array([parity_sketch(t) for t in sets], pa.binary()), pa.array([t.tobytes() for t in sets], pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, names=["grp", "member", "parts", "part", "n_shingles", "sketch", "tokens"]).filter(pa.array(right))
 
 
 def _near_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
@@ -201,14 +203,14 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     pairs = pairs.where(f"(n_a + n_b) * {100 - percent} div {100 + percent} >= abs(n_a - n_b)")
     near = pairs.mapInArrow(partial(_near_pairs, percent=percent), "a bigint, b bigint")
     large = candidates.where("grp is not null").selectExpr("grp", "a set_id").join(classes, "set_id").selectExpr("grp", "set_id member", "n_shingles", "sketch")
-    near = near.union(links_within(large, ["n_shingles", "sketch"], partial(near_sketches, percent=percent)))
+    near = near.union(links_within(numbered_parts(large, MOST_TOGETHER), partial(near_sketches, percent=percent)))
 
     families = connected_components(near).join(classes.selectExpr("set_id node", "first_id"), "node").selectExpr("component grp", "node member", "first_id")
-    families = stored(families, "shingle-families")
+    families = stored(numbered_parts(families, MOST_TOGETHER), "shingle-families")
     wanted = F.broadcast(families) if families.count() <= BROADCAST_ROWS else families
-    texts = docs.join(wanted, docs.doc_id.eqNullSafe(families.first_id)).select("grp", "member", "text")
-    members = texts.mapInArrow(partial(_token_sets, size=size), "grp bigint, member bigint, n_shingles bigint, sketch binary, tokens binary")
-    links = links_within(members.dropDuplicates(["member"]), ["n_shingles", "sketch", "tokens"], partial(similar_sets, percent=percent))
+    texts = docs.join(wanted, docs.doc_id.eqNullSafe(families.first_id)).select("grp", "member", "parts", "part", "text")
+    members = texts.mapInArrow(partial(_token_sets, size=size), "grp bigint, member bigint, parts int, part int, n_shingles bigint, sketch binary, tokens binary")
+    links = links_within(members, partial(similar_sets, percent=percent))
 
     linked = classes.select("set_id", "first_id").join(connected_components(links).withColumnRenamed("node", "set_id"), "set_id", "left")
     linked = linked.select("set_id", "first_id", F.coalesce("component", "set_id").alias("component"))

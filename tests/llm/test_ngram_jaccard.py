@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from corvid.llm import ngram_jaccard
 from corvid.llm.ngram_jaccard import similar_documents
 
 
@@ -44,8 +45,9 @@ def test_same_classes_as_all_pairs(spark):
     assert found(similar_documents(docs)) == by_all_pairs(rows)
 
 
-def test_large_family_of_near_copies(spark):
+def test_large_family_of_near_copies(spark, monkeypatch):
     """More near copies than one task compares at once, some of them too far from the rest."""
+    monkeypatch.setattr(ngram_jaccard, "MOST_TOGETHER", 200)
     rng = random.Random(6)
     words = [f"w{i}" for i in range(60)]
     rows = []
