@@ -144,15 +144,22 @@ def near_sketches(rows: pa.Table, percent: int) -> Callable[[int, np.ndarray], n
 
 def similar_sets(rows: pa.Table, percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
     """A test of which rows' shingle sets are similar to row i's, by exact count after the sketches' test."""
-    tokens, near = [np.frombuffer(x, np.uint64) for x in rows.column("tokens").to_pylist()], near_sketches(rows, percent)
+    near = near_sketches(rows, percent)
+    column = rows.column("tokens")
+    sizes = rows.column("n_shingles").to_numpy()
+    ends = np.append(0, np.cumsum(sizes))
+    # Shingles become small numbers once, so that a table of flags tells which ones a row has.
+    numbers = np.unique(np.frombuffer(b"".join(column.to_pylist()), np.uint64), return_inverse=True)[1].astype(np.int32)
+    held = np.zeros(int(numbers.max(initial=0)) + 1, dtype=bool)
 
     def similar(i: int, others: np.ndarray) -> np.ndarray:
-        own, found = tokens[i], near(i, others)
+        own, found = numbers[ends[i] : ends[i + 1]], near(i, others)
+        held[own] = True
         for k in np.flatnonzero(found):
-            other = tokens[others[k]]
-            at = np.minimum(np.searchsorted(own, other), len(own) - 1)
-            common = int((own[at] == other).sum())
-            found[k] = 100 * common >= percent * (len(own) + len(other) - common)
+            row = others[k]
+            common = np.count_nonzero(held[numbers[ends[row] : ends[row + 1]]])
+            found[k] = 100 * common >= percent * (sizes[i] + sizes[row] - common)
+        held[own] = False
         return found
 
     return similar
@@ -202,8 +209,9 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> Data
     pairs = candidates.where("grp is null").select("a", "b").distinct().join(one, "a").join(other, "b")
     pairs = pairs.where(f"(n_a + n_b) * {100 - percent} div {100 + percent} >= abs(n_a - n_b)")
     near = pairs.mapInArrow(partial(_near_pairs, percent=percent), "a bigint, b bigint")
-    large = candidates.where("grp is not null").selectExpr("grp", "a set_id").join(classes, "set_id").selectExpr("grp", "set_id member", "n_shingles", "sketch")
-    near = near.union(links_within(numbered_parts(large, MOST_TOGETHER), partial(near_sketches, percent=percent)))
+    large = numbered_parts(candidates.where("grp is not null").selectExpr("grp", "a member"), MOST_TOGETHER)
+    large = large.join(classes.selectExpr("set_id member", "n_shingles", "sketch"), "member")
+    near = near.union(links_within(large, partial(near_sketches, percent=percent)))
 
     families = connected_components(near).join(classes.selectExpr("set_id node", "first_id"), "node").selectExpr("component grp", "node member", "first_id")
     families = stored(numbered_parts(families, MOST_TOGETHER), "shingle-families")
