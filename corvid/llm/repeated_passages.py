@@ -23,13 +23,13 @@ from pyspark.sql import functions as F
 from corvid.llm.storage import stored
 from corvid.llm.words import byte_sums, mix, slices, text_bytes
 
-GRAM = 32
+GRAM = 48
 #: Text for each bucket of keys, and the largest bitmap of digits (64 MB); a fuller one only lets more suffixes stay.
 BUCKET_BYTES = 8 << 20
 MOST_BITS = 1 << 29
-FLUSH = 4 << 20
+FLUSH = 2 << 20
 BROADCAST_ROWS = 1 << 20
-DEALT = "bucket bigint, source bigint, ids array<bigint>, texts array<bigint>, runs array<bigint>, low binary, high binary, keys binary"
+DEALT = "bucket bigint, source bigint, ids array<bigint>, texts array<bigint>, runs array<int>, starts binary, keys binary"
 SPANS = "doc_id bigint, text_hash bigint, begins array<bigint>, ends array<bigint>"
 
 
@@ -90,27 +90,33 @@ def _repeated_digits(group: pa.Table, digit_bits: int, bucket_bits: int) -> pa.T
     return pa.table({"bucket": [group.column("bucket")[0].as_py()], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()], pa.binary())})
 
 
-def _blob(bucket: int, source: int, docs: np.ndarray, starts: np.ndarray, ids: np.ndarray, texts: np.ndarray, keys: np.ndarray) -> tuple:
-    """One row of DEALT; the starts' low and high halves are kept apart, as the latter are mostly zero."""
+def _blob(bucket: int, source: int, docs: np.ndarray, starts: np.ndarray, ids: np.ndarray, texts: np.ndarray, keys: np.ndarray, bucket_bits: int = 0) -> tuple:
+    """One row of DEALT. Starts are kept as differences, byte by byte, as all but the first bytes are mostly zero.
+
+    Keys lose their last byte: their leading bits are known from the bucket.
+    """
     firsts = np.flatnonzero(np.append(True, docs[1:] != docs[:-1])) if len(docs) else np.zeros(0, np.int64)
-    own, starts = docs[firsts], starts.astype(np.uint32)
-    return bucket, source, ids[own], texts[own], np.diff(np.append(firsts, len(docs))), (starts & 0xFFFF).astype(np.uint16).tobytes(), (starts >> 16).astype(np.uint16).tobytes(), keys.tobytes()
+    own, steps = docs[firsts], np.diff(starts, prepend=0).astype(np.int32)
+    runs = np.diff(np.append(firsts, len(docs))).astype(np.int32)
+    short_keys = (keys << np.uint64(bucket_bits)).view(np.uint8).reshape(-1, 8)[:, 1:]
+    return bucket, source, ids[own], texts[own], runs, steps.view(np.uint8).reshape(-1, 4).T.tobytes(), short_keys.tobytes()
 
 
 def _table(rows: list[tuple], schema: str) -> dict[str, pa.Array]:
-    kinds = {"bigint": pa.int64(), "binary": pa.binary(), "array<bigint>": pa.list_(pa.int64())}
+    kinds = {"bigint": pa.int64(), "binary": pa.binary(), "array<bigint>": pa.list_(pa.int64()), "array<int>": pa.list_(pa.int32())}
     names = [column.split() for column in schema.split(", ")]
     return {name: pa.array(list(column), kinds[kind]) for (name, kind), column in zip(names, zip(*rows) if rows else [[]] * len(names))}
 
 
 def _starts(group: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For every window of the rows: row, doc_id, text hash and start."""
-    low, high = (np.frombuffer(b"".join(group.column(c).to_pylist()), np.uint16).astype(np.int64) for c in ("low", "high"))
+    planes = [np.frombuffer(x, np.uint8).reshape(4, -1).T for x in group.column("starts").to_pylist()]
+    starts = [np.ascontiguousarray(p).view(np.int32).ravel().cumsum(dtype=np.int64) for p in planes]
     runs = group.column("runs").combine_chunks()
     lengths = runs.flatten().to_numpy()
     ids, texts = (np.repeat(group.column(c).combine_chunks().flatten().to_numpy(), lengths) for c in ("ids", "texts"))
     rows = np.repeat(np.repeat(np.arange(group.num_rows), np.diff(runs.offsets.to_numpy())), lengths)
-    return rows, ids, texts, low | high << 16
+    return rows, ids, texts, np.concatenate([np.zeros(0, np.int64), *starts])
 
 
 def _deal(batches: Iterator[pa.RecordBatch], window: int, digits, digit_bits: int, bucket_bits: int) -> Iterator[pa.RecordBatch]:
@@ -138,7 +144,7 @@ def _deal(batches: Iterator[pa.RecordBatch], window: int, digits, digit_bits: in
         for bucket, (a, b) in enumerate(zip(borders[:-1], borders[1:])):
             if b > a:
                 own = np.sort(order[a:b])
-                rows.append(_blob(bucket, source, docs[own], starts[own], all_ids, all_texts, keys[own]))
+                rows.append(_blob(bucket, source, docs[own], starts[own], all_ids, all_texts, keys[own], bucket_bits))
         columns = _table(rows, DEALT)
         return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
@@ -163,10 +169,11 @@ def _deal(batches: Iterator[pa.RecordBatch], window: int, digits, digit_bits: in
 def _later_windows(group: pa.Table) -> pa.Table:
     """Of a bucket's windows, those whose key has an earlier one, back to where they came from."""
     if group.column("bucket")[0].as_py() < 0:
-        return group.select(["source", "ids", "texts", "runs", "low", "high"])
+        return group.select(["source", "ids", "texts", "runs", "starts"])
     group = group.combine_chunks()
     rows, ids, texts, starts = _starts(group)
-    keys = np.frombuffer(b"".join(group.column("keys").to_pylist()), np.uint64)
+    short_keys = np.frombuffer(b"".join(group.column("keys").to_pylist()), np.uint8).reshape(-1, 7)
+    keys = np.pad(short_keys, ((0, 0), (1, 0))).view(np.uint64).ravel()
     order = np.lexsort((starts, texts, ids, keys))
     later = np.sort(order[1:][keys[order][1:] == keys[order][:-1]])
     out = []
@@ -176,7 +183,7 @@ def _later_windows(group: pa.Table) -> pa.Table:
             new = np.cumsum(np.append(0, (ids[own][1:] != ids[own][:-1]) | (texts[own][1:] != texts[own][:-1])))
             firsts = np.flatnonzero(np.append(True, new[1:] != new[:-1]))
             out.append(_blob(0, source, new, starts[own], ids[own][firsts], texts[own][firsts], keys[:0]))
-    return pa.table(_table(out, DEALT)).select(["source", "ids", "texts", "runs", "low", "high"])
+    return pa.table(_table(out, DEALT)).select(["source", "ids", "texts", "runs", "starts"])
 
 
 def _spans(group: pa.Table, window: int) -> pa.Table:
@@ -250,7 +257,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 100) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(bitmap.ravel())
 
     dealt = single.mapInArrow(partial(_deal, window=window, digits=shared, digit_bits=digit_bits, bucket_bits=bucket_bits), DEALT)
-    later = dealt.groupBy("bucket").applyInArrow(_later_windows, "source bigint, ids array<bigint>, texts array<bigint>, runs array<bigint>, low binary, high binary")
+    later = dealt.groupBy("bucket").applyInArrow(_later_windows, "source bigint, ids array<bigint>, texts array<bigint>, runs array<int>, starts binary")
     spans = stored(later.groupBy("source").applyInArrow(join_spans, SPANS).dropDuplicates(["doc_id", "text_hash"]), "repeated-spans")
 
     # Only documents with something to remove meet their spans in a join.
