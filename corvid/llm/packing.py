@@ -11,6 +11,7 @@ import bisect
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,31 +25,36 @@ from corvid.llm.words import mix, slices
 
 HASHED = 256
 DIMENSIONS, BITS = 4, 15
-CACHED_WORDS = 200_000
+CACHED_WORDS = 1_000_000
 #: Pieces that are packed together in order of size, and sequences that stay open for later pieces.
 WINDOW, OPEN = 256, 64
 PARTITION_PIECES = 50_000
 PIECE = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint"
 
 
-class WordTokenizer(dict):
-    """Token ids of words, as bytes; the tokenizer splits at white space, so each word needs it once."""
+class WordTokenizer:
+    """Token ids of texts from those of their words; the tokenizer splits at white space, so each word needs it once."""
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        self.known: dict[str, bytes] = {}
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) > CACHED_WORDS:
-            self.clear()
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(word) < 64:
-            self[word] = ids
-        return ids
+    def ids(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text; words not met before are encoded together."""
+        words = [text.replace("\n", " ").replace("\t", " ").split(" ") for text in texts]
+        if len(self.known) > CACHED_WORDS:
+            self.known = {}
+        new = list(set().union(*words).difference(self.known))
+        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update((word, np.array(e.ids, dtype="<u4").tobytes()) for word, e in zip(new, encoded))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), "<u4") for own in words]
 
-    def ids(self, text: str) -> np.ndarray:
-        words = text.replace("\n", " ").replace("\t", " ").split(" ")
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), "<u4")
+
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a worker, so that words stay known."""
+    return WordTokenizer(definition)
 
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -96,11 +102,12 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_token: int, length: int) -
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(definition.value)
+        words = word_tokenizer(definition.value)
         for part in (x for batch in batches for x in slices(batch)):
             vectors, rows = np.zeros((part.num_rows, HASHED)), []
-            for i, (doc_id, text) in enumerate(zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist())):
-                ids = np.append(words.ids(text or ""), np.uint32(end_token)).astype("<u4")
+            texts = [text or "" for text in part.column("text").to_pylist()]
+            for i, (doc_id, own) in enumerate(zip(part.column("doc_id").to_pylist(), words.ids(texts))):
+                ids = np.append(own, np.uint32(end_token)).astype("<u4")
                 hashed = mix(ids.astype(np.uint64) + np.uint64(1))
                 sign = (hashed >> np.uint64(63)).astype(np.float64) * 2 - 1
                 sums = np.bincount((hashed % np.uint64(HASHED)).astype(np.int64), weights=sign, minlength=HASHED)
