@@ -19,13 +19,13 @@ WORD_PATTERN = r"[ \t\x0B\f]*([\p{L}\p{Nd}_][\p{L}\p{Nd}\p{Mn}_]*)[ \t\x0B\f]*"
 LINE_BREAK_PATTERN = r"[\r\n]"
 
 # Characters trimmed from both ends by the title rule: everything up to U+0020.
-CONTROL_OR_SPACE_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+CONTROL_OR_SPACE_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # A plain or exponent decimal, with optional sign.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # The special values a stored weight or rank may hold.
-SPECIAL_FLOAT_PATTERN = r"^[+-]?(NaN|Infinity)$"
+SPECIAL_FLOAT_PATTERN = r"^[+-]?(NaN|Infinity)\z"
 
 
 def tokens(text: Column) -> Column:

@@ -285,9 +285,12 @@ def converge_pagerank(
     Changes shrink by about the damping factor per round, so the distance
     left to the fixed point is about max_change * d / (1 - d); with every
     rank at least 1 - d, the default leaves each rank far within 1e-6
-    (relative) of it. Each round is checkpointed.
+    (relative) of it. Each round is checkpointed. Raises RuntimeError if the ranks
+    still move after ``max_rounds``.
     """
-    current, _ = iterate_pagerank(prepared, ranks, max_rounds, damping, until=max_change, check_every=5)
+    current, done = iterate_pagerank(prepared, ranks, max_rounds, damping, until=max_change, check_every=5)
+    if done >= max_rounds:
+        raise RuntimeError(f"ranks still moved by more than {max_change} after {max_rounds} rounds")
     return current
 
 

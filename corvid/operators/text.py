@@ -14,14 +14,14 @@ Weights follow these definitions:
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 
-import pandas as pd
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from corvid.functions.text import tokens
+from corvid.session import checkpoint_dir
 
 IDF_MODES = ("floor", "plain")
 
@@ -227,10 +227,12 @@ def number_by(df: DataFrame, order: list[Column], position_col: str = "position"
     slice is numbered on its own, and the slice sizes (one row per slice, a
     bound fixed by ``buckets``) give each slice its offset. ``order`` must be
     a total order (break ties with a unique column) for positions to be stable.
+    The ranged rows are checkpointed, as a second pass could cut the slices elsewhere.
     """
     spark = df.sparkSession
+    checkpoint_dir(spark)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_bucket", F.spark_partition_id())
+    ranged = df.repartitionByRange(n, *order).withColumn("_bucket", F.spark_partition_id()).checkpoint()
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
     sizes = ranged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -240,44 +242,22 @@ def number_by(df: DataFrame, order: list[Column], position_col: str = "position"
     return numbered.select(*df.columns, position)
 
 
-def misra_gries_summary(terms: DataFrame, capacity: int, term_col: str = "term") -> DataFrame:
-    """Per-task heavy-hitter summaries of a column: (term, count_estimate) lower bounds.
+def approx_top_terms(terms: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` most frequent terms with their counts, ties in order of the terms.
 
-    Each task keeps at most ``capacity`` counters (a mergeable Misra-Gries
-    summary fed batch by batch), so memory per task is fixed whatever the
-    vocabulary. Every estimate undercounts by at most (task's rows) / (capacity + 1).
+    Counts are exact: terms are counted in every task before the shuffle, and only the
+    first ``k`` of each task meet. All terms come back if there are fewer.
     """
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for batch in batches:
-            counts = batch[term_col].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > capacity:
-                cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        if len(summary):
-            yield pd.DataFrame({"term": summary.index.astype(object), "count_estimate": summary.values.astype("int64")})
-
-    return terms.select(F.col(term_col)).mapInPandas(summarize, "term string, count_estimate bigint")
-
-
-def approx_top_terms(terms: DataFrame, k: int = 100, capacity: int = 4000) -> DataFrame:
-    """Approximate ``k`` most frequent terms with their counts, in bounded memory.
-
-    Per-task summaries are summed per term; the sum undercounts a term by at
-    most total_rows / (capacity + 1), and only the summaries (at most
-    ``capacity`` rows per task) are shuffled.
-    """
-    merged = misra_gries_summary(terms, capacity).groupBy("term").agg(F.sum("count_estimate").cast("bigint").alias("count_estimate"))
-    return merged.orderBy(F.desc("count_estimate"), F.asc("term")).limit(k)
+    counted = terms.groupBy("term").agg(F.count(F.lit(1)).alias("count_estimate"))
+    return counted.orderBy(F.desc("count_estimate"), F.asc("term")).limit(k)
 
 
 def approx_document_frequency(pairs: DataFrame, lg_config_k: int = 12) -> DataFrame:
-    """(term, df_estimate) from (term, doc_id) occurrences, one HLL sketch per term.
+    """(term, df_estimate) from (term, doc_id) occurrences, one theta sketch per term.
 
-    A sketch holds exact coupons while a term is in few documents and at most
-    2^lg_config_k registers after that (relative error about 1.04 / 2^(lg_k/2)),
-    so memory per term is bounded and no (term, document) pair is shuffled.
+    A sketch is exact while a term is in fewer than 2^lg_config_k documents and keeps that
+    many hashes after that (relative error about 1 / 2^(lg_k/2)), so memory per term is
+    bounded and no (term, document) pair is shuffled.
     """
-    sketch = F.hll_sketch_agg(F.col("doc_id").cast("string"), lg_config_k)
-    return pairs.groupBy("term").agg(F.hll_sketch_estimate(sketch).cast("bigint").alias("df_estimate"))
+    sketch = F.theta_sketch_agg(F.col("doc_id").cast("string"), lg_config_k)
+    return pairs.groupBy("term").agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("df_estimate"))

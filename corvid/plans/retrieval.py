@@ -112,7 +112,7 @@ def store_index(index: DataFrame, path: str, partitions: int | None = None) -> D
     """
     spark = index.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    index.repartitionByRange(n, "term").sortWithinPartitions("term", "doc_id").write.mode("errorifexists").parquet(path)
+    index.repartitionByRange(n, "term", "doc_id").sortWithinPartitions("term", "doc_id").write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -246,5 +246,5 @@ def approx_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def approx_top_terms(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
-    """(term, count_estimate) of about the ``k`` most frequent corpus terms."""
+    """(term, count_estimate) of the ``k`` most frequent corpus terms."""
     return T.approx_top_terms(T.terms_of(read_corpus(spark, tables_dir)), k)

@@ -60,6 +60,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current.get()
     configured = sc.getConf().get(CHECKPOINT_CONF, None) or spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError(f"{CHECKPOINT_CONF} must name a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="corvid-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc._jsc.sc().getCheckpointDir().get()
