@@ -131,18 +131,12 @@ def test_inverted_index_postings_sorted_by_doc(docs):
     assert got["fish"][1] == ("d.txt", pytest.approx(2.0))
 
 
-def test_approx_top_terms_bounds(spark):
+def test_top_terms_and_their_counts(spark):
     # a skewed made-up stream: term k occurs 1000 // k times
     rows = [(f"w{k}",) for k in range(1, 400) for _ in range(1000 // k)]
     terms = spark.createDataFrame(rows, "term string").repartition(4)
-    total = len(rows)
-    got = {r.term: r.count_estimate for r in T.approx_top_terms(terms, k=10, capacity=50).collect()}
-    true = {f"w{k}": 1000 // k for k in range(1, 400)}
-    tenth = sorted(true.values(), reverse=True)[9]
-    assert len(got) == 10
-    for term, est in got.items():
-        assert abs(est - true[term]) <= total / 51
-        assert true[term] >= tenth - 2 * total / 51
+    got = [(r.term, r.count_estimate) for r in T.approx_top_terms(terms, k=10).collect()]
+    assert got == [(f"w{k}", 1000 // k) for k in range(1, 11)]
 
 
 def test_approx_document_frequency_exact_for_small_df(docs):
