@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from corvid.operators import regression as M
 from corvid.session import work_dir
 from corvid.sources.tables import read_table, spread
+from corvid.sources.text_files import read_lines
 
 DEFAULT_DATASET = "fleet-telemetry"
 
@@ -23,19 +24,31 @@ def parsed_observations(spark: SparkSession, tables_dir: str, dataset: str | Non
     return M.parse_lines(spread(obs))
 
 
+def checked(parsed: DataFrame, name: str, keep: list[str]) -> DataFrame:
+    """(keep..., y, x) of parsed lines; raises RegressionError if there are none or some cannot be used."""
+    status = parsed.agg(F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("valid")).alias("bad"), F.min("width").alias("low"), F.max("width").alias("high")).first()
+    if not status["lines"]:
+        raise M.RegressionError(f"{name} has no rows")
+    if status["bad"]:
+        bad = [r["line"] for r in parsed.where(~F.col("valid")).select("line").limit(3).collect()]
+        raise M.RegressionError(f"{name} has {status['bad']} lines that are no numbers, such as {bad}")
+    if status["low"] != status["high"]:
+        raise M.RegressionError(f"{name} has lines of {status['low']} to {status['high']} fields")
+    return parsed.select(*keep, "y", "x")
+
+
 def checked_dataset(spark: SparkSession, tables_dir: str, dataset: str) -> DataFrame:
     """(line_no, y, x) of one data set; raises RegressionError if it is missing or invalid."""
-    parsed = parsed_observations(spark, tables_dir, dataset).persist()
-    status = M.group_status(parsed).first()
-    if status is None:
-        parsed.unpersist()
-        raise M.RegressionError(f"data set {dataset!r} has no rows")
-    if not status["valid"]:
-        bad = M.quarantine(parsed).limit(3).collect()
-        parsed.unpersist()
-        detail = "; ".join(f"line {r['line_no']}: {r['reason']}" for r in bad)
-        raise M.RegressionError(f"data set {dataset!r} has unusable lines ({detail})")
-    return parsed.select("line_no", "y", "x")
+    return checked(parsed_observations(spark, tables_dir, dataset), f"data set {dataset!r}", ["line_no"])
+
+
+def csv_regression(spark: SparkSession, path: str) -> DataFrame:
+    """(i, beta) of the least-squares fit to a headerless CSV file, or a folder of them, with lines ``y,x1,..,xk``.
+
+    Raises RegressionError if a line is blank or holds anything but numbers, if lines
+    differ in length, or if columns are linearly dependent.
+    """
+    return M.ols(checked(M.parse_fields(spread(read_lines(spark, path)), ["line"]), path, []))
 
 
 def read_observations(spark: SparkSession, tables_dir: str, dataset: str = DEFAULT_DATASET) -> DataFrame:

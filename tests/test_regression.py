@@ -1,10 +1,13 @@
 """Least squares from summed normal equations, validation and failure cases."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from corvid.operators import regression as M
+from corvid.plans.regression import csv_regression, embeddings_regression, linear_regression, regression_by_dataset
+from corvid.sources.tables import read_table
 
 
 def _obs(spark, rows, dataset="d"):
@@ -128,3 +131,56 @@ def test_unusable_observations_raise(spark, rows, schema):
 def test_design_matrix_prepends_one(spark):
     df = spark.createDataFrame([(2.0, [3.0, 4.0])], "y double, x array<double>")
     assert M.design_matrix(df).select(F.col("z")).first()["z"] == [1.0, 3.0, 4.0]
+
+
+def test_large_offsets_do_not_hide_a_slope(spark):
+    rows = [f"{3 + 2 * i},{1_700_000_000 + i}" for i in range(1000)]
+    parsed = M.parse_lines(_obs(spark, rows).repartition(7))
+    got = sorted((r.i, r.status, r.beta) for r in M.regression_by_group(parsed).collect())
+    assert [s for _, s, _ in got] == ["ok", "ok"]
+    assert got[1][2] == pytest.approx(2, abs=1e-9)
+    assert got[0][2] == pytest.approx(3 - 2 * 1_700_000_000, rel=1e-9)
+
+
+@pytest.mark.parametrize("other", [lambda i: 2 * (1_700_000_000 + i), lambda i: 0.1, lambda i: 7 - i])
+def test_dependent_columns_are_singular_at_any_offset(spark, other):
+    rows = [f"{i % 5},{1_700_000_000 + i},{other(i)}" for i in range(300)]
+    got = M.regression_by_group(M.parse_lines(_obs(spark, rows).repartition(5))).collect()
+    assert [r.status for r in got] == ["singular"]
+
+
+def test_sums_held_by_a_task_go_out_at_the_limit(monkeypatch):
+    monkeypatch.setattr(M, "HELD_VALUES", 20)
+    batches = [pd.DataFrame({"grp": [f"g{k}", "same"], "x": [[1.0 * k], [2.0 * k]], "y": [1.0, 2.0]}) for k in range(40)]
+    parts = pd.concat(M._partial_moments(iter(batches)))
+    assert len(parts) > 41
+    rows, means, _ = M._merged(parts[parts.grp == "same"])
+    assert (rows, means.tolist()) == (40, pytest.approx([39.0, 2.0]))
+
+
+def test_csv_file_fit(spark, tmp_path):
+    (tmp_path / "good.csv").write_bytes(b"1,0\r\n3, 1\n2,2\r5,3\n")
+    assert [r.beta for r in csv_regression(spark, str(tmp_path / "good.csv")).orderBy("i").collect()] == pytest.approx([1.1, 1.1])
+
+
+# made-up files, each of which breaks one rule
+@pytest.mark.parametrize("text", ["", "y,x\n1,2\n", "1,2\n\n3,4\n", "1,2\n3\n", "1,2\n2,2\n"])
+def test_unusable_csv_files_raise(spark, tmp_path, text):
+    (tmp_path / "bad.csv").write_text(text)
+    with pytest.raises(M.RegressionError):
+        csv_regression(spark, str(tmp_path / "bad.csv"))
+
+
+def test_jobs_match_numpy(spark, sf0001):
+    lines = {(r.dataset, r.line_no): r.line for r in read_table(spark, sf0001, "observations").where("dataset = 'fleet-telemetry'").collect()}
+    v = np.array([[float(f) for f in line.split(",")] for line in lines.values()])
+    expected = np.linalg.lstsq(np.column_stack([np.ones(len(v)), v[:, 1:]]), v[:, 0], rcond=None)[0]
+    one = linear_regression(spark, sf0001).orderBy("i").collect()
+    assert [r.beta for r in one] == pytest.approx(expected.tolist(), rel=1e-7, abs=1e-9)
+    every = regression_by_dataset(spark, sf0001).where("dataset = 'fleet-telemetry'").orderBy("i").collect()
+    assert [r.beta for r in every] == pytest.approx(expected.tolist(), rel=1e-7, abs=1e-9)
+    rows = read_table(spark, sf0001, "embeddings").collect()
+    x = np.array([r.embedding for r in rows], dtype="float64")
+    wide = np.linalg.lstsq(np.column_stack([np.ones(len(x)), x]), np.array([float(r.label) for r in rows]), rcond=None)[0]
+    got = embeddings_regression(spark, sf0001).orderBy("i").collect()
+    assert [r.beta for r in got] == pytest.approx(wide.tolist(), rel=1e-6, abs=1e-9)
