@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from corvid.functions.markup import page_links, page_title
 from corvid.session import checkpoint_dir
-from corvid.sources.text_files import parse_rank_state, rank_state_lines, read_lines
+from corvid.sources.text_files import rank_state_lines
 
 DAMPING = 0.85
 
@@ -152,7 +152,8 @@ def prepare_graph(
     Links to titles that are not pages are dropped here: they carry rank nowhere.
     Unless given, the partition count grows with the link count (one per
     ``edges_per_partition``) up to the session's shuffle partitions, so small
-    graphs do not pay for idle tasks in every round. A source is hot when its
+    graphs do not pay for idle tasks in every round, and beyond them once a
+    partition would hold 100 times as many links. A source is hot when its
     links exceed ``hot_share`` of an even partition; one small aggregate of
     the out-degrees finds the total and the largest degree, and the hot
     titles are listed only when that degree is over the threshold.
@@ -163,7 +164,7 @@ def prepare_graph(
     stats = graph.agg(F.sum(degree).alias("total"), F.max(degree).alias("top")).first()
     total, top = int(stats["total"] or 0), int(stats["top"] or 0)
     if partitions is None:
-        p = max(1, min(p, -(-total // edges_per_partition)))
+        p = max(1, min(p, -(-total // edges_per_partition)), -(-total // (100 * edges_per_partition)))
     threshold = max(1, int(hot_share * total / p))
     hot = [r["title"] for r in graph.where(degree > threshold).select("title").collect()] if top > threshold else []
     adjacency = graph.select("title", "links").repartition(p, "title").persist()
@@ -212,12 +213,10 @@ def iterate_pagerank(
 ) -> tuple[DataFrame, int]:
     """Run up to ``rounds`` rounds; returns (final ranks, rounds run).
 
-    Every round ends at stored data, so lineage is one round long and a lost
-    executor costs at most one round. With ``state_dir`` the round's
-    ``title<TAB>rank#####links`` state is written to
-    ``state_dir/iteration-<n>`` and the next round reads its ranks back from
-    those files; otherwise the ranks are checkpointed to the session's
-    reliable checkpoint folder. ``on_round(i, ranks)`` sees each round's
+    Every round's ranks are checkpointed to the session's reliable checkpoint
+    folder, so lineage is one round long and a lost executor costs at most one
+    round. With ``state_dir`` the round's ``title<TAB>rank#####links`` state is
+    also written to ``state_dir/iteration-<n>``. ``on_round(i, ranks)`` sees each round's
     stored ranks. With ``until``, iteration stops after the first checked
     round moving no rank by more than ``until``; rounds are checked every
     ``check_every`` rounds, each check being one more small job.
@@ -250,18 +249,14 @@ def shuffle_partitions(spark, n: int):
 
 
 def _iterate(prepared, ranks, rounds, damping, on_round, until, state_dir, first_round, check_every):
-    spark = prepared.vertices.sparkSession
     current = co_partitioned_ranks(ranks, prepared)
     done = 0
     for i in range(1, rounds + 1):
-        nxt = run_round(prepared, current, damping)
+        nxt = run_round(prepared, current, damping).checkpoint(eager=True)
         if state_dir is not None:
             path = os.path.join(state_dir, f"iteration-{first_round + i}")
             state = nxt.join(prepared.adjacency, "title", "inner").select("title", "rank", "links")
             rank_state_lines(state).write.mode("errorifexists").text(path)
-            nxt = parse_rank_state(read_lines(spark, path)).select("title", "rank")
-        else:
-            nxt = nxt.checkpoint(eager=True)
         done = i
         if on_round is not None:
             on_round(i, nxt)

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -103,28 +102,29 @@ def broadcast_limit(spark) -> int:
     return int(text)
 
 
-def weight_terms(counts: DataFrame, n: int, idf: str = "floor", cache: bool = True) -> DataFrame:
+def weight_terms(counts: DataFrame, n: int, idf: str = "floor", store: bool = True) -> DataFrame:
     """(term, doc_id, tfidf) from (term, doc_id, cnt) and the corpus size ``n``.
 
     Document frequencies are a per-term aggregate joined back on term. The
-    counts are persisted (memory, spilling to disk) so both sides read them
-    once. The per-term table is measured before the join: when its exact
+    counts are checkpointed, so that both sides read them without counting again
+    and no cache is left behind. The per-term table is measured before the join: when its exact
     byte size is within the broadcast threshold it is broadcast, and the
     postings keep their (term, doc_id) spread with no shuffle by term;
     otherwise it is a shuffle join whose hot terms (a term in nearly every
     document) the adaptive skew join splits over several tasks. A window over
     the term would instead put all postings of a term in one task.
 
-    With ``cache=False`` nothing is persisted (for callers that build many
-    indexes in one session); the per-term side is then planned by adaptive
+    With ``store=False`` nothing is stored (for few terms, or callers that build
+    many indexes in one session); the per-term side is then planned by adaptive
     execution from its measured size.
     """
-    if not cache:
+    if not store:
         joined = counts.join(document_frequency(counts), "term", "inner")
         tf = F.lit(1.0) + F.log10(F.col("cnt"))
         return joined.select("term", "doc_id", (tf * idf_expr(n, F.col("df"), idf)).alias("tfidf"))
-    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
-    dfs = document_frequency(counts).persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_dir(counts.sparkSession)
+    counts = counts.checkpoint()
+    dfs = document_frequency(counts).checkpoint()
     size = dfs.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length("term")).alias("chars")).first()
     table_bytes = (size["rows"] or 0) * 32 + (size["chars"] or 0)
     limit = broadcast_limit(counts.sparkSession)
@@ -183,29 +183,40 @@ def search(index: DataFrame, terms: Iterable[str], weight_col: str = "tfidf") ->
 
     Documents without a match are absent; no terms gives no rows.
     """
-    matched = match_terms(index, terms)
+    return sum_weights(match_terms(index, terms), weight_col)
+
+
+def sum_weights(matched: DataFrame, weight_col: str = "tfidf") -> DataFrame:
+    """(doc_id, score): the summed weights of each document's rows."""
     return matched.groupBy("doc_id").agg(F.sum(weight_col).alias("score"))
 
 
-def request_terms(requests: DataFrame) -> DataFrame:
-    """(request_id, term): the distinct terms of each request, one row per request_id.
+def request_sets(requests: DataFrame) -> DataFrame:
+    """(request_id, set_id, terms): each request once, with its distinct terms in order.
 
+    Requests for the same terms share a set_id, the smallest request_id among them.
     Redelivered requests carry the same id and the same terms, so one copy is kept.
     """
-    once = requests.select("request_id", "terms").distinct()
-    return once.select("request_id", F.explode(F.array_distinct("terms")).alias("term"))
+    once = requests.select("request_id", F.array_sort(F.array_distinct("terms")).alias("terms")).distinct()
+    return once.join(once.groupBy("terms").agg(F.min("request_id").alias("set_id")), "terms").select("request_id", "set_id", "terms")
 
 
-def batch_search(index: DataFrame, requests: DataFrame, weight_col: str = "tfidf") -> DataFrame:
+def batch_search(index: DataFrame, requests: DataFrame, weight_col: str = "tfidf", best: int | None = None) -> DataFrame:
     """(request_id, doc_id, score) for every request and every document matching it.
 
-    The request terms are joined to the index on term. Both sides can hold a
-    hot term, so the join relies on the adaptive skew split; the sum per
-    (request, document) is aggregated partially before its shuffle.
+    Each distinct set of terms is scored once and its scores serve all requests for it.
+    With ``best``, only that many documents are kept for each request, highest score
+    first (ties by doc_id), with their position; they are chosen before the scores
+    meet the requests. Terms and index can both hold a hot term, so their join relies on
+    the adaptive skew split; sums are aggregated partially before their shuffle.
     """
-    wanted = request_terms(requests)
+    asked = request_sets(requests)
+    wanted = asked.where(F.col("request_id") == F.col("set_id")).select("set_id", F.explode("terms").alias("term"))
     hits = wanted.join(index.select("term", "doc_id", weight_col), "term", "inner")
-    return hits.groupBy("request_id", "doc_id").agg(F.sum(weight_col).alias("score"))
+    scores = hits.groupBy("set_id", "doc_id").agg(F.sum(weight_col).alias("score"))
+    if best is not None:
+        scores = top_k_per_group(scores, ["set_id"], [F.desc("score"), F.asc("doc_id")], best)
+    return asked.select("request_id", "set_id").join(scores, "set_id").drop("set_id")
 
 
 def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k: int, position_col: str = "position") -> DataFrame:

@@ -25,6 +25,7 @@ from corvid.sources.text_files import (
     rank_state_lines,
     read_lines,
     score_lines,
+    stored_rounds,
 )
 
 ROUNDS = 10
@@ -119,6 +120,12 @@ def write_ranking(ranking: DataFrame, path: str) -> None:
     ranking.orderBy("position").select(score_lines(ranking, "title", "rank").alias("value")).write.mode("errorifexists").text(path)
 
 
+def stored_graph(pages: DataFrame) -> DataFrame:
+    """The link graph of a dump, parsed once and checkpointed for the steps that read it again."""
+    checkpoint_dir(pages.sparkSession)
+    return dump_graph(pages).checkpoint(eager=True)
+
+
 def run_pagerank(
     graph: DataFrame,
     n: int,
@@ -150,7 +157,7 @@ def pagerank_of_dump(pages: DataFrame, out_dir: str, rounds: int = ROUNDS) -> Da
     checkpoint_dir(spark)
     n = G.page_count_value(pages)
     spark.createDataFrame([(f"TotalPages\t{n}",)], "value string").coalesce(1).write.mode("errorifexists").text(os.path.join(out_dir, "page_count"))
-    graph = dump_graph(pages).checkpoint(eager=True)
+    graph = stored_graph(pages)
     adjacency_lines(graph).write.mode("errorifexists").text(os.path.join(out_dir, "graph"))
     final, _ = run_pagerank(graph, n, rounds, state_dir=os.path.join(out_dir, "rounds"))
     ranking_path = os.path.join(out_dir, "ranking-table")
@@ -169,7 +176,7 @@ def pagerank_iterations(spark: SparkSession, tables_dir: str, rounds: int = ROUN
     """(round, title, rank) for rounds 1..10 of the wiki dump."""
     pages = wiki_pages(spark, tables_dir)
     kept: list[DataFrame] = []
-    run_pagerank(dump_graph(pages), G.page_count_value(pages), rounds, on_round=lambda i, r: kept.append(r.select(F.lit(i).alias("round"), "title", "rank")))
+    run_pagerank(stored_graph(pages), G.page_count_value(pages), rounds, on_round=lambda i, r: kept.append(r.select(F.lit(i).alias("round"), "title", "rank")))
     out = kept[0]
     for df in kept[1:]:
         out = out.unionByName(df)
@@ -179,7 +186,7 @@ def pagerank_iterations(spark: SparkSession, tables_dir: str, rounds: int = ROUN
 def top_pages(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """(title, rank, position) of the ``k`` highest-ranked pages after ten rounds."""
     pages = wiki_pages(spark, tables_dir)
-    final, _ = run_pagerank(dump_graph(pages), G.page_count_value(pages))
+    final, _ = run_pagerank(stored_graph(pages), G.page_count_value(pages))
     top = final.orderBy(*G.rank_positions(final)).limit(k)
     w = Window.orderBy(*G.rank_positions(top))
     return top.select("title", "rank", F.row_number().over(w).cast("int").alias("position"))
@@ -188,37 +195,17 @@ def top_pages(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
 def pagerank_converged(spark: SparkSession, tables_dir: str, tolerance: float = 1e-10, max_rounds: int = 200) -> DataFrame:
     """(title, rank, rounds, position): rounds until no rank moves more than ``tolerance``."""
     pages = wiki_pages(spark, tables_dir)
-    final, done = run_pagerank(dump_graph(pages), G.page_count_value(pages), max_rounds, until=tolerance)
+    final, done = run_pagerank(stored_graph(pages), G.page_count_value(pages), max_rounds, until=tolerance)
     return ranked(final).select("title", "rank", F.lit(done).cast("int").alias("rounds"), "position")
 
 
-def approx_pagerank(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS, tolerance: float = 0.01) -> DataFrame:
-    """(title, rank) within ``tolerance`` (relative) of the ten-round ranks, often in fewer rounds.
+def approx_pagerank(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS) -> DataFrame:
+    """(title, rank) after ten rounds, for users who need neither the order nor the stored texts of ``pagerank``.
 
-    After round j with L1 change d_j, later rounds move the rank vector by at
-    most d_j * d/(1-d) * (1 - d^(10-j)) in L1 (each round contracts L1
-    distance by the damping d), and every rank is at least 1 - d, so iteration
-    stops once that bound divided by (1 - d) is within ``tolerance``. No
-    sorting and no intermediate files.
+    Without them a run costs the rounds alone. Ranks differ from those of ``pagerank`` by rounding at most.
     """
     pages = wiki_pages(spark, tables_dir)
-    graph = dump_graph(pages)
-    n = G.page_count_value(pages)
-    prepared = G.prepare_graph(graph)
-    d = G.DAMPING
-    current = G.co_partitioned_ranks(G.initial_ranks(prepared.vertices, n), prepared).checkpoint(eager=True)
-    for j in range(1, rounds + 1):
-        nxt = G.run_round(prepared, current, d).checkpoint(eager=True)
-        if j < rounds:
-            moved = nxt.join(current.withColumnRenamed("rank", "old"), "title").agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0] or 0.0
-            bound = moved * d / (1 - d) * (1 - d ** (rounds - j)) / (1 - d)
-            current = nxt
-            if j >= 1 and bound <= tolerance:
-                break
-        else:
-            current = nxt
-    prepared.release()
-    return current.select("title", "rank")
+    return run_pagerank(stored_graph(pages), G.page_count_value(pages), rounds)[0].select("title", "rank")
 
 
 # ---------------------------------------------------------------- stored states
@@ -254,24 +241,53 @@ def sort_ranks(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
     return stored
 
 
+def finish_rounds(state: DataFrame, done: int, rounds: int, out_dir: str) -> DataFrame:
+    """Go on from a (title, rank, links) state after round ``done`` up to round ``rounds``.
+
+    Stores the new rounds under ``<out_dir>/rounds`` and the final ranking as table and
+    text; returns the stored (title, rank, position).
+    """
+    spark = state.sparkSession
+    checkpoint_dir(spark)
+    state = state.select("title", "rank", "links").checkpoint(eager=True)
+    prepared = G.prepare_graph(state.select("title", "links"))
+    final, _ = G.iterate_pagerank(prepared, state.select("title", "rank"), rounds - done, state_dir=os.path.join(out_dir, "rounds"), first_round=done)
+    prepared.release()
+    ranking_path = os.path.join(out_dir, "ranking-table")
+    ranked(final).write.mode("errorifexists").parquet(ranking_path)
+    stored = spark.read.parquet(ranking_path)
+    write_ranking(stored, os.path.join(out_dir, "ranking"))
+    return stored
+
+
 def pagerank_resume(spark: SparkSession, tables_dir: str, out_dir: str | None = None, rounds: int = ROUNDS) -> DataFrame:
     """Finish an interrupted run from its last stored round k: rounds k+1..10.
 
     Pages are the titles of the stored state with their ranks and links; new
     rounds are stored in the same text form, then the final ranking.
     """
-    out = _out(spark, out_dir, "pagerank_resume")
     state, k = last_state(spark, tables_dir, rounds)
-    graph = state.select("title", "links").checkpoint(eager=True)
-    prepared = G.prepare_graph(graph)
-    start = state.select("title", "rank")
-    final, _ = G.iterate_pagerank(prepared, start, rounds - (k or 0), G.DAMPING, state_dir=os.path.join(out, "rounds"), first_round=k or 0)
-    prepared.release()
-    ranking_path = os.path.join(out, "ranking-table")
-    ranked(final).write.mode("errorifexists").parquet(ranking_path)
-    stored = spark.read.parquet(ranking_path)
-    write_ranking(stored, os.path.join(out, "ranking"))
-    return stored
+    return finish_rounds(state, k or 0, rounds, _out(spark, out_dir, "pagerank_resume"))
+
+
+def continue_rounds(spark: SparkSession, rounds_dir: str, out_dir: str, rounds: int) -> DataFrame:
+    """Continue a run from the rounds it stored in ``rounds_dir``, up to round ``rounds``.
+
+    Starts at the last round that was stored completely. New rounds go to
+    ``<out_dir>/rounds``, from where they can be continued as well. Returns (title, rank, position).
+    """
+    complete = [i for i in stored_rounds(spark, rounds_dir) if i <= rounds]
+    if not complete:
+        raise ValueError(f"no complete round up to {rounds} in {rounds_dir}")
+    state = parse_rank_state(read_lines(spark, os.path.join(rounds_dir, f"iteration-{complete[-1]}")))
+    return finish_rounds(state, complete[-1], rounds, out_dir)
+
+
+def pagerank_continue(spark: SparkSession, tables_dir: str, out_dir: str | None = None, rounds: int = 2 * ROUNDS) -> DataFrame:
+    """(title, rank) after twenty rounds: a stored run of ten, continued from what it stored."""
+    out = _out(spark, out_dir, "pagerank_continue")
+    pagerank_of_dump(wiki_pages(spark, tables_dir), os.path.join(out, "first"))
+    return continue_rounds(spark, os.path.join(out, "first", "rounds"), os.path.join(out, "next"), rounds).select("title", "rank")
 
 
 def adjacency_round_trip(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

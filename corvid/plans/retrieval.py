@@ -134,13 +134,17 @@ def tfidf_index_plain_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def match_terms(spark: SparkSession, tables_dir: str, terms: list[str] | None = None) -> DataFrame:
-    """Index rows of the file corpus whose term is one of ``terms``."""
-    return T.match_terms(corpus_tfidf(spark, tables_dir), DEFAULT_TERMS if terms is None else terms)
+    """Index rows of the file corpus whose term is one of ``terms``.
+
+    Other terms are dropped before anything is counted: a term's weights need only its own occurrences.
+    """
+    counts = T.match_terms(corpus_counts(spark, tables_dir), DEFAULT_TERMS if terms is None else terms)
+    return T.weight_terms(counts, corpus_n(spark, tables_dir), store=False)
 
 
 def corpus_search(spark: SparkSession, tables_dir: str, terms: list[str] | None = None) -> DataFrame:
     """(doc_id, score) of the file corpus for ``terms``."""
-    return T.search(corpus_tfidf(spark, tables_dir), DEFAULT_TERMS if terms is None else terms)
+    return T.sum_weights(match_terms(spark, tables_dir, terms))
 
 
 def document_keywords_top5(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
@@ -157,9 +161,8 @@ def batch_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def batch_search_top10(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """(request_id, doc_id, score, position): the ``k`` best documents per request."""
-    scores = batch_search(spark, tables_dir)
-    ranked = T.top_k_per_group(scores, ["request_id"], [F.desc("score"), F.asc("doc_id")], k)
-    return ranked.select("request_id", "doc_id", "score", "position")
+    requests = read_table(spark, tables_dir, "search_requests")
+    return T.batch_search(corpus_tfidf(spark, tables_dir), requests, best=k).select("request_id", "doc_id", "score", "position")
 
 
 # ---------------------------------------------------------------- stored index
@@ -226,15 +229,19 @@ def documents_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return documents_counts(spark, tables_dir)
 
 
+def documents_n(spark: SparkSession, tables_dir: str) -> int:
+    return read_table(spark, tables_dir, "documents").select("doc_id").count()
+
+
 def documents_tfidf(spark: SparkSession, tables_dir: str, idf: str = "floor") -> DataFrame:
     """(term, doc_id, tfidf) over the documents table; N counts every row."""
-    n = read_table(spark, tables_dir, "documents").select("doc_id").count()
-    return T.weight_terms(documents_counts(spark, tables_dir), n, idf)
+    return T.weight_terms(documents_counts(spark, tables_dir), documents_n(spark, tables_dir), idf)
 
 
 def documents_search(spark: SparkSession, tables_dir: str, terms: list[str] | None = None) -> DataFrame:
     """(doc_id, score, position) of the documents table for ``terms``, best first."""
-    scores = T.search(documents_tfidf(spark, tables_dir), DEFAULT_DOCUMENT_TERMS if terms is None else terms)
+    counts = T.match_terms(documents_counts(spark, tables_dir), DEFAULT_DOCUMENT_TERMS if terms is None else terms)
+    scores = T.sum_weights(T.weight_terms(counts, documents_n(spark, tables_dir), store=False))
     return T.number_by(scores, [F.desc("score"), F.asc("doc_id")]).select("doc_id", "score", "position")
 
 

@@ -214,3 +214,10 @@ def rank_state_lines(df: DataFrame, strict: bool = False) -> DataFrame:
 def write_rank_state(df: DataFrame, path: str, mode: str = "errorifexists", strict: bool = False) -> None:
     """Store (title, rank, links) rows as ``title<TAB>rank#####a*#*#*#b`` text."""
     rank_state_lines(df, strict).write.mode(mode).text(path)
+
+
+def stored_rounds(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the rounds stored completely as ``<path>/iteration-<n>``, ascending (a listing of names)."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/iteration-*/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks) or []
+    return sorted(int(f.getPath().getParent().getName().removeprefix("iteration-")) for f in found)

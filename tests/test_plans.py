@@ -3,13 +3,15 @@
 import os
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from corvid.operators import graph as G
 from corvid.operators import text as T
 from corvid.plans import retrieval as R
-from corvid.plans.link_analysis import dump_graph, wiki_pages
+from corvid.plans.link_analysis import continue_rounds, dump_graph, pagerank_of_dump, wiki_pages
 from corvid.sources.tables import read_corpus
+from corvid.sources.text_files import stored_rounds
 
 
 def _plan(df) -> str:
@@ -32,7 +34,7 @@ def test_text_pipeline_runs_without_python(spark, sf0001):
 def test_tokenized_counts_are_shared_by_both_sides_of_the_weighting(spark, sf0001):
     spark.catalog.clearCache()
     counts = T.doc_word_count(read_corpus(spark, sf0001))
-    plan = _final_plan(T.weight_terms(counts, 10, cache=False))
+    plan = _final_plan(T.weight_terms(counts, 10, store=False))
     assert plan.count("Generate explode") == 1
     assert "ReusedExchange" in plan
 
@@ -93,3 +95,24 @@ def test_top_k_uses_a_group_limit_before_the_shuffle(spark):
     df = spark.range(1000).select((F.col("id") % 7).alias("g"), F.col("id").cast("double").alias("v"))
     plan = _plan(T.top_k_per_group(df, ["g"], [F.desc("v")], 3))
     assert "WindowGroupLimit" in plan
+
+
+def test_search_filters_terms_before_counting(spark, sf0001):
+    for found in (R.match_terms(spark, sf0001), R.corpus_search(spark, sf0001), R.documents_search(spark, sf0001)):
+        plan = _plan(found)
+        assert "InMemoryTableScan" not in plan
+    plan = _plan(R.corpus_search(spark, sf0001))
+    assert plan.rindex("Straße") > plan.rindex("partial_count")
+
+
+def test_pagerank_goes_on_from_the_last_complete_round(spark, tmp_path):
+    lines = [f"<title>p{i}</title>[[p{i * 7 % 30}]][[p{i * i % 30}]][[gone]]" for i in range(30)]
+    pages = spark.createDataFrame([(line,) for line in lines], "line string")
+    pagerank_of_dump(pages, str(tmp_path / "one"), 6)
+    pagerank_of_dump(pages, str(tmp_path / "two"), 4)
+    (tmp_path / "two/rounds/iteration-5").mkdir()
+    (tmp_path / "two/rounds/iteration-5/part-00000").write_text("p1\t0.")
+    rest = continue_rounds(spark, str(tmp_path / "two/rounds"), str(tmp_path / "next"), 6)
+    expected = {r.title: r["rank"] for r in spark.read.parquet(str(tmp_path / "one/ranking-table")).collect()}
+    assert {r.title: r["rank"] for r in rest.collect()} == pytest.approx(expected, rel=1e-12)
+    assert stored_rounds(spark, str(tmp_path / "next/rounds")) == [5, 6]
