@@ -28,6 +28,9 @@ GRAM = 48
 BUCKET_BYTES = 8 << 20
 MOST_BITS = 1 << 29
 FLUSH = 2 << 20
+#: Digits that a task gathers before it hands them on, and text that it works on at a time.
+FLUSH_DIGITS = 1 << 19
+SLICE_BYTES = 1 << 18
 BROADCAST_ROWS = 1 << 20
 DEALT = "bucket bigint, source bigint, ids array<bigint>, texts array<bigint>, runs array<int>, starts binary, keys binary"
 SPANS = "doc_id bigint, text_hash bigint, begins array<bigint>, ends array<bigint>"
@@ -63,7 +66,7 @@ def _first_digits(batches: Iterator[pa.RecordBatch], window: int, bucket_bits: i
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.binary()))], names=["bucket", "once", "often"])
 
     kept: list[np.ndarray] = []
-    for part in (x for batch in batches for x in slices(batch, most_bytes=1 << 20)):
+    for part in (x for batch in batches for x in slices(batch, most_bytes=SLICE_BYTES)):
         raw, ends = text_bytes(part.column("text"))
         if len(raw) < window:
             continue
@@ -73,7 +76,7 @@ def _first_digits(batches: Iterator[pa.RecordBatch], window: int, bucket_bits: i
         inside[starts] = ~least[starts]
         padded = np.concatenate([np.full(window - GRAM, ~np.uint64(0)), inside, np.full(window - GRAM, ~np.uint64(0))])
         kept.append(grams[~sliding_min(padded, window - GRAM + 1)[: len(grams)] == grams])
-        if sum(map(len, kept)) > FLUSH:
+        if sum(map(len, kept)) > FLUSH_DIGITS:
             yield emit(np.concatenate(kept))
             kept = []
     if kept:
@@ -133,6 +136,7 @@ def _deal(batches: Iterator[pa.RecordBatch], window: int, digits, digit_bits: in
     def emit() -> pa.RecordBatch:
         all_ids, all_texts = np.concatenate(ids), np.concatenate(texts)
         docs, starts, keys = (np.concatenate(x) for x in zip(*found))
+        found.clear()
         rank = np.empty(len(all_ids), np.int64)
         rank[np.lexsort((all_texts, all_ids))] = np.arange(len(all_ids))
         by_place = np.argsort(rank[docs], kind="stable")
@@ -148,7 +152,7 @@ def _deal(batches: Iterator[pa.RecordBatch], window: int, digits, digit_bits: in
         columns = _table(rows, DEALT)
         return pa.RecordBatch.from_arrays(list(columns.values()), names=list(columns))
 
-    for part in (x for batch in batches for x in slices(batch, most_bytes=1 << 20)):
+    for part in (x for batch in batches for x in slices(batch, most_bytes=SLICE_BYTES)):
         raw, ends = text_bytes(part.column("text"))
         if len(raw) < window:
             continue
