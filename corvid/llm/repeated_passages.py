@@ -168,6 +168,7 @@ def _deal(batches: Iterator[pa.RecordBatch], window: int, digits, digit_bits: in
             found, ids, texts, source = [], [], [], source + 1
     if found:
         yield emit()
+    pa.default_memory_pool().release_unused()
 
 
 def _later_windows(group: pa.Table) -> pa.Table:
@@ -213,6 +214,7 @@ def _remove(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Recor
             rows.append((doc, len(raw), len(raw) - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")))
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), kinds)], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
+    pa.default_memory_pool().release_unused()
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 100) -> DataFrame:
