@@ -5,7 +5,8 @@ sets differ in at most as many places as the sets differ in shingles. Sets that
 similar enough differ in at most D shingles, D following from their sizes; with the
 sketch cut into D + 1 blocks, one block at least is equal in both. Equal blocks give
 the candidates, whole sketches rule most of the wrong ones out, and the shingle sets
-decide. No link is lost, whatever the sizes.
+decide. Where the equal blocks could all be empty, the sets' smallest shingles are keys
+too: similar sets share one of them. No link is lost, whatever the sizes.
 """
 
 from __future__ import annotations
@@ -48,11 +49,22 @@ def most_apart(one: np.ndarray, other: np.ndarray, percent: int) -> np.ndarray:
     return (one + other) * (100 - percent) // (100 + percent)
 
 
-def block_keys(tokens: np.ndarray, band: int, blocks: int) -> np.ndarray:
-    """A key for each non-empty block of the sketch: the parity of its shingles' bits, with band and block number."""
+def block_keys(tokens: np.ndarray, band: int, blocks: int, largest: int, percent: int) -> np.ndarray:
+    """A key for each non-empty block of the sketch: the parity of its shingles' bits, with band and block number.
+
+    Two similar sets have no such key in common only if the shingles that one of them
+    lacks reach every non-empty block. A set with so few non-empty blocks also gets its
+    smallest shingles as keys: one more than may be missing in a similar set. ``largest``
+    is the size that the other set can have at most.
+    """
     block = ((tokens >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
     starts = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
-    return mix(np.bitwise_xor.reduceat(mix(tokens), starts) ^ mix(block[starts] + np.uint64(band << 32)))
+    values, number = np.bitwise_xor.reduceat(mix(tokens), starts), block[starts]
+    size = len(tokens)
+    if len(starts) < blocks and len(starts) <= most_apart(size, largest, percent):
+        smallest = mix(tokens[: size * (100 - percent) // 100 + 1])
+        values, number = np.append(values, smallest), np.append(number, np.full(len(smallest), blocks, np.uint64))
+    return mix(values ^ mix(number + np.uint64(band << 32)))
 
 
 def parity_sketch(tokens: np.ndarray) -> bytes:
@@ -81,7 +93,8 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Itera
                 seen.add(own)
                 band = int(np.searchsorted(edges, len(tokens), "right")) - 1
                 below = band > 0 and len(tokens) * percent < 100 * edges[band]
-                keys = np.concatenate([block_keys(tokens, b, int(blocks[b])) for b in range(band - below, band + 1)]).view(np.int64)
+                largest = {band - 1: int(edges[band]) - 1, band: len(tokens) * 100 // percent}
+                keys = np.concatenate([block_keys(tokens, b, int(blocks[b]), largest[b], percent) for b in range(band - below, band + 1)]).view(np.int64)
             rows.append((len(tokens), own, parity_sketch(tokens), keys))
         counts, sets, sketches, keys = zip(*rows)
         yield pa.RecordBatch.from_arrays(

@@ -45,6 +45,17 @@ def test_same_classes_as_all_pairs(spark):
     assert found(similar_documents(docs)) == by_all_pairs(rows)
 
 
+def test_short_texts_with_one_word_added(spark):
+    """Texts of 8 to 20 words and the same with one more word: every pair is linked."""
+    rng = random.Random(7)
+    rows = []
+    for i in range(3000):
+        words = [f"w{rng.randrange(10**9)}" for _ in range(8 + i % 13)]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join([*words, "more"]))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    assert [d for d, (_, first) in found(similar_documents(docs)).items() if first != d - d % 2] == []
+
+
 def test_large_family_of_near_copies(spark, monkeypatch):
     """More near copies than one task compares at once, some of them too far from the rest."""
     monkeypatch.setattr(ngram_jaccard, "MOST_TOGETHER", 200)
