@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -49,7 +50,14 @@ _DISGUISED = re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9_%+-]{{1,64}}(?:{_DOT}
 SPOKEN_DOMAINS = {"com", "org", "net", "edu", "gov", "mil", "info", "biz", "io", "ai", "app", "dev", "eu", "uk", "de", "fr", "ch", "nl", "pl", "cz", "ca", "au", "jp", "cn", "ru", "br", "mx"}
 _SPOKEN_END = re.compile(r"\x20dot\x20([A-Za-z]+)\Z", re.IGNORECASE)
 _DOT_OR_AT = re.compile(rf"({_AT})|{_DOT}", re.IGNORECASE)
-_DOT_MARK = re.compile(r"[\x20(\[{<](?:dot|\.)[\x20)\]}>]|[\x20)\]}>]@|@[\x20(\[{<]|[(\[{<]\x20?at\x20?[)\]}>]", re.IGNORECASE)
+#: Stands in every disguised address.
+_AT_DOMAIN = re.compile(rf"{_AT}[A-Za-z0-9-]{{1,63}}{_DOT}", re.IGNORECASE)
+#: Ordinary words before "at": "look at example.com" names a site, not an address.
+NOT_NAMES = set(
+    "a an and are as available be been bought but found get go he her here him hosted i is it learn live located look looked looking looks me more not "
+    "off on online or order out page published read register see she shop sign site sold start store that them there these they this those up us visit was "
+    "we website were work working works you".split()
+)
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -116,7 +124,7 @@ class Rewritten:
 
 def source_span(places: list[tuple[int, int, int, int]], start: int, end: int) -> tuple[int, int, bool]:
     """The source span of a written span, and whether anything in it was rewritten."""
-    own = [p for p in places if p[0] < end and p[1] > start]
+    own = places[bisect_right(places, start, key=lambda p: p[1]) : bisect_left(places, end, key=lambda p: p[0])]
     first, last = own[0], own[-1]
     same = lambda p: p[1] - p[0] == p[3] - p[2]
     begin = first[2] + (start - first[0] if same(first) else 0)
@@ -129,9 +137,9 @@ def find_disguised(text: str) -> list[Span]:
     plain = text.translate(LOOKALIKES) if not text.isascii() and _LOOKALIKE.search(text) else text
     spans = find_identifiers(plain) if plain is not text else []
     changes = [(m.start(), m.end(), _spelled_digits(m[0])) for m in _SPELLED.finditer(plain)]
-    if _DOT_MARK.search(plain):
+    if _AT_DOMAIN.search(plain):
         for m in _DISGUISED.finditer(plain):
-            if (spoken := _SPOKEN_END.search(m[0])) and spoken[1].lower() not in SPOKEN_DOMAINS:
+            if not _is_address(m):
                 continue
             changes += [(m.start() + x.start(), m.start() + x.end(), "@" if x[1] else ".") for x in _DOT_OR_AT.finditer(m[0])]
     if changes:
@@ -147,6 +155,19 @@ def find_disguised(text: str) -> list[Span]:
     return spans
 
 
+def _is_address(found: re.Match) -> bool:
+    """Whether a disguised address is one by its own words: a bare " at " or " dot " can also stand in a sentence."""
+    if (spoken := _SPOKEN_END.search(found[0])) and spoken[1].lower() not in SPOKEN_DOMAINS:
+        return False
+    if found[1].lower() != " at ":
+        return True
+    name, last = found[0][: found.start(1) - found.start()], re.split("[^A-Za-z]", found[0])[-1]
+    if name.isalpha():
+        return name.lower() not in NOT_NAMES and last.lower() in SPOKEN_DOMAINS
+    # A capital after the dot begins the next sentence: "at home.Then".
+    return last.islower() or last.isupper()
+
+
 def _spelled_digits(words: str) -> str:
     marks = {"plus": "+", "dot": "."} | DIGIT_WORDS
     return "".join(marks[m[1].lower()] for m in _SPELLED_PART.finditer(words))
@@ -157,8 +178,12 @@ def personal_spans(text: str) -> tuple[list[Span], list[Span]]:
     order = lambda span: (KINDS.index(span[0]), *span[1:])
     base = sorted(find_identifiers(text), key=order)
     every = list(base)
+    taken = {kind: [span[1:] for span in base if span[0] == kind] for kind in KINDS}
     for kind, start, end in sorted(find_disguised(text), key=order):
-        if not any(k == kind and s < end and start < e for k, s, e in every):
+        # Spans of a kind never overlap, so only the last one that begins before the end can reach in.
+        at = bisect_left(taken[kind], (end,))
+        if not at or taken[kind][at - 1][1] <= start:
+            insort(taken[kind], (start, end))
             every.append((kind, start, end))
     return base, sorted(every, key=order)
 

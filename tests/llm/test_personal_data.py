@@ -27,7 +27,7 @@ def test_same_finds_as_the_plain_patterns(text):
 
 
 def test_long_runs_take_linear_time():
-    for unit in ("a", "1", "1.", "@", "a@", "+1", "1 ", "one ", " at ", "a.", "dot "):
+    for unit in ("a", "1", "1.", "@", "a@", "+1", "1 ", "one ", " at ", "a.", "dot ", "a at b."):
         personal_spans(unit * 60_000)
 
 
@@ -40,6 +40,9 @@ def test_disguises_and_their_source_positions():
         "call plus one five five five two three six seven eight nine nine, ok": ["plus one five five five two three six seven eight nine nine"],
         "server one nine two dot one six eight dot one dot seven.": ["one nine two dot one six eight dot one dot seven"],
         "plain bob@example.com and 4111 1111 1111 1111": ["bob@example.com", "4111 1111 1111 1111"],
+        "write to jane.doe at example.com": ["jane.doe at example.com"],
+        "write to jane at example.com, or look at example.com": ["jane at example.com"],
+        "She was at home.Then she left . We looked at example.org": [],
         "look at the dot on one or two pages; she is at home.": [],
         "at that time, one two three were at it": [],
     }
