@@ -41,8 +41,10 @@ _LOOKALIKE = re.compile("[" + "".join(map(chr, LOOKALIKES)) + "]")
 
 DIGIT_WORDS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
 _DIGIT = "(?:" + "|".join(DIGIT_WORDS) + ")"
-_SPELLED = re.compile(rf"(?<![^\W_])(?:plus[\x20-]+)?{_DIGIT}(?:[\x20-]+(?:dot[\x20-]+)?{_DIGIT}){{2,}}(?![^\W_])", re.IGNORECASE)
-_SPELLED_PART = re.compile(rf"[\x20-]*(plus|dot|{_DIGIT})", re.IGNORECASE)
+_NUMBER_DOT = r"(?:[\x20-]+dot[\x20-]+|\x20?[(\[{<]\x20?(?:dot|\.)\x20?[)\]}>]\x20?|\x20\.\x20)"
+#: Numbers in digits or words, one after another, with all that may stand between the parts of an identifier.
+_NUMBERS = re.compile(rf"(?<![^\W_])(?:plus[\x20-]+)?(?:[0-9]++|{_DIGIT})(?:(?:{_NUMBER_DOT}|[\x20().-]+)(?:[0-9]++|{_DIGIT}))+(?![^\W_])", re.IGNORECASE)
+_NUMBER_PART = re.compile(rf"(?P<dot>{_NUMBER_DOT})|(?P<plus>plus[\x20-]+)|(?P<word>{_DIGIT})|(?P<gap>(?<=[a-z])[\x20-]+(?=[a-z]))", re.IGNORECASE)
 _AT = r"(?:\x20?[(\[{<]\x20?at\x20?[)\]}>]\x20?|\x20at\x20|\x20?@\x20?)"
 _DOT = r"(?:\x20?[(\[{<]\x20?(?:dot|\.)\x20?[)\]}>]\x20?|\x20dot\x20|\.)"
 _DISGUISED = re.compile(rf"(?<![A-Za-z0-9._%+-])[A-Za-z0-9_%+-]{{1,64}}(?:{_DOT}[A-Za-z0-9_%+-]{{1,64}}){{0,4}}({_AT})[A-Za-z0-9-]{{1,63}}(?:{_DOT}[A-Za-z0-9-]{{1,63}}){{0,5}}{_DOT}[A-Za-z]{{2,24}}(?![A-Za-z0-9-])", re.IGNORECASE)
@@ -136,7 +138,7 @@ def find_disguised(text: str) -> list[Span]:
     """(kind, start, end) in ``text`` of identifiers that show only after rewriting it."""
     plain = text.translate(LOOKALIKES) if not text.isascii() and _LOOKALIKE.search(text) else text
     spans = find_identifiers(plain) if plain is not text else []
-    changes = [(m.start(), m.end(), _spelled_digits(m[0])) for m in _SPELLED.finditer(plain)]
+    changes = [change for m in _NUMBERS.finditer(plain) for change in _written_digits(m)]
     if _AT_DOMAIN.search(plain):
         for m in _DISGUISED.finditer(plain):
             if not _is_address(m):
@@ -155,6 +157,15 @@ def find_disguised(text: str) -> list[Span]:
     return spans
 
 
+def _written_digits(numbers: re.Match) -> list[tuple[int, int, str]]:
+    """The changes that write ``numbers`` in digits, if they could be an identifier: four digits or more, not all plain."""
+    parts = list(_NUMBER_PART.finditer(numbers[0]))
+    if not parts or sum(p.lastgroup == "word" for p in parts) + sum(map(str.isdigit, numbers[0])) < 4:
+        return []
+    written = {"dot": ".", "plus": "+", "gap": ""}
+    return [(numbers.start() + p.start(), numbers.start() + p.end(), written.get(p.lastgroup, DIGIT_WORDS.get(p[0].lower()))) for p in parts]
+
+
 def _is_address(found: re.Match) -> bool:
     """Whether a disguised address is one by its own words: a bare " at " or " dot " can also stand in a sentence."""
     if (spoken := _SPOKEN_END.search(found[0])) and spoken[1].lower() not in SPOKEN_DOMAINS:
@@ -168,11 +179,6 @@ def _is_address(found: re.Match) -> bool:
     return last.islower() or last.isupper()
 
 
-def _spelled_digits(words: str) -> str:
-    marks = {"plus": "+", "dot": "."} | DIGIT_WORDS
-    return "".join(marks[m[1].lower()] for m in _SPELLED_PART.finditer(words))
-
-
 def personal_spans(text: str) -> tuple[list[Span], list[Span]]:
     """The identifiers as they stand, and all of them with the disguised ones, by kind and start."""
     order = lambda span: (KINDS.index(span[0]), *span[1:])

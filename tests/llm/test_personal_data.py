@@ -27,7 +27,7 @@ def test_same_finds_as_the_plain_patterns(text):
 
 
 def test_long_runs_take_linear_time():
-    for unit in ("a", "1", "1.", "@", "a@", "+1", "1 ", "one ", " at ", "a.", "dot ", "a at b."):
+    for unit in ("a", "1", "1.", "@", "a@", "+1", "1 ", "one ", " at ", "a.", "dot ", "1 dot ", "1 (", "one-", "a at b.", "1 . "):
         personal_spans(unit * 60_000)
 
 
@@ -43,6 +43,13 @@ def test_disguises_and_their_source_positions():
         "write to jane.doe at example.com": ["jane.doe at example.com"],
         "write to jane at example.com, or look at example.com": ["jane at example.com"],
         "She was at home.Then she left . We looked at example.org": [],
+        "host 192[.]168[.]1[.]7 is up": ["192[.]168[.]1[.]7"],
+        "host 192 dot 168 dot 1 dot 7 is up": ["192 dot 168 dot 1 dot 7"],
+        "host 192 dot one six eight [dot] 1 . 7 is up": ["192 dot one six eight [dot] 1 . 7"],
+        "call +1 415 555 two six 71 now": ["+1 415 555 two six 71"],
+        "call plus 1 (415) 555 two six 71 now": ["plus 1 (415) 555 two six 71"],
+        "card 4111 1111 one 111 11 one 1, two of 3": ["4111 1111 one 111 11 one 1"],
+        "in 2019 one of 20 took 3 or 4, five six at 7 dot 8": [],
         "look at the dot on one or two pages; she is at home.": [],
         "at that time, one two three were at it": [],
     }
