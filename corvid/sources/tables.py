@@ -24,6 +24,7 @@ SCHEMAS = {
         "request_id bigint, submitted_at timestamp, received_at timestamp, client string, terms array<string>"
     ),
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
+    "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
     "embeddings": "vec_id bigint, embedding array<float>, label int",
     "part": (
