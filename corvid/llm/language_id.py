@@ -28,6 +28,8 @@ PROBES = 3
 LEAST_SHARE = 2e-5
 #: Training reads about this many documents of each language at most.
 TRAINING_DOCUMENTS = 20_000
+#: Text that a task looks at together; its n-grams take about 95 bytes for each byte of text.
+TOGETHER_BYTES = 1 << 19
 
 _LETTERS = np.zeros(256, dtype=np.uint8)
 _LETTERS[97:123] = np.arange(97, 123)
@@ -58,6 +60,23 @@ def grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield codes[at], np.searchsorted(at, starts, "left")
 
 
+def pieces(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[pa.Array]]]:
+    """``batch`` in slices of about TOGETHER_BYTES, each with its texts; a longer text is alone and cut into several.
+
+    Cuts lie behind a space, so that they change no n-gram, or after TOGETHER_BYTES characters without one.
+    """
+    for part in slices(batch, most_bytes=TOGETHER_BYTES):
+        text = part.column("text")[0].as_py() if part.num_rows == 1 else None
+        if text is None or len(text) <= TOGETHER_BYTES:
+            yield part, [part.column("text")]
+            continue
+        cuts = [0]
+        while cuts[-1] < len(text):
+            end = cuts[-1] + TOGETHER_BYTES
+            cuts.append(len(text) if end >= len(text) else text.rfind(" ", cuts[-1], end) + 1 or end)
+        yield part, [pa.array([text[a:b]], pa.string()) for a, b in zip(cuts[:-1], cuts[1:])]
+
+
 def slots(codes: np.ndarray) -> Iterator[np.ndarray]:
     """The PROBES slots of each n-gram."""
     hashed = mix(codes * np.uint64(0x9E3779B97F4A7C15))
@@ -89,10 +108,10 @@ class LanguageFilters:
 
 
 def _gram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in (x for batch in batches for x in slices(batch)):
+    for part, cut in (x for batch in batches for x in pieces(batch)):
         languages = part.column("lang").to_pylist()
-        for language in dict.fromkeys(languages):
-            texts = part.column("text").filter(pa.array([x == language for x in languages]))
+        for language, texts in ((x, t) for x in dict.fromkeys(languages) for t in cut):
+            texts = texts.filter(pa.array([x == language for x in languages]))
             codes, counts = np.unique(np.concatenate([c for c, _ in grams(texts)]), return_counts=True)
             names = pa.array([language] * len(codes), pa.string())
             yield pa.RecordBatch.from_arrays([names, pa.array(codes.view(np.int64)), pa.array(counts)], names=["lang", "gram", "n"])
@@ -123,8 +142,11 @@ def learn_languages(docs: DataFrame) -> LanguageFilters:
     return LanguageFilters(languages, masks)
 
 
-def _decide(filters: LanguageFilters, texts: pa.Array) -> tuple[list[str], np.ndarray]:
-    counts, total = filters.counts(texts) if filters.languages else (np.zeros((len(texts), 1)), np.zeros(len(texts)))
+def _decide(filters: LanguageFilters, texts: pa.Array, cut: list[pa.Array]) -> tuple[list[str], np.ndarray]:
+    counts, total = np.zeros((len(texts), max(1, len(filters.languages)))), np.zeros(len(texts))
+    for piece in cut if filters.languages else ():
+        found, grams_held = filters.counts(piece)
+        counts, total = counts + found, total + grams_held
     best = counts.argmax(axis=1)
     score = np.minimum(counts[np.arange(len(texts)), best] / np.maximum(total, 1), 1.0)
     names = [filters.languages[i] for i in best] if filters.languages else [UNDETERMINED] * len(texts)
@@ -147,8 +169,8 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (x for batch in batches for x in slices(batch)):
-            names, score = _decide(shared.value, part.column("text"))
+        for part, cut in (x for batch in batches for x in pieces(batch)):
+            names, score = _decide(shared.value, part.column("text"), cut)
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(names, pa.string()), pa.array(score)], names=[*part.schema.names, "lang_pred", "score"])
 
     return docs.mapInArrow(detect, extended(docs.schema, "lang_pred string, score double"))
