@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corvid.llm.contamination import find_benchmark_passages
 from corvid.llm.embedding_dedup import near_duplicate_vectors
 from corvid.llm.language_id import identify_languages, learn_languages
 from corvid.llm.language_model import score_texts
@@ -13,6 +14,7 @@ from corvid.llm.ngram_jaccard import similar_documents
 from corvid.llm.packing import pack_documents
 from corvid.llm.personal_data import find_personal_data
 from corvid.llm.repeated_passages import remove_repeated_passages
+from corvid.llm.source_divergence import source_divergence
 from corvid.llm.source_mixing import mix_sources
 from corvid.llm.url_filter import hosts_with_terms, judge_urls
 from corvid.sources.tables import read_table
@@ -83,3 +85,17 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the strings of 100 bytes that occur earlier in the corpus, as sizes and a digest of the rest."""
     return remove_repeated_passages(read_table(spark, tables_dir, "documents")).drop("kept_text")
+
+
+def source_word_use(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far apart the sources of each language are in their words, and the words that mark each source."""
+    return source_divergence(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document lie in ten consecutive words of a benchmark text, and in which ones."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = find_benchmark_passages(docs, read_table(spark, tables_dir, "benchmark"))
+    hit = F.expr("aggregate(spans, cast(0 as bigint), (n, at) -> at - n)")
+    found = found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"), F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"))
+    return found.withColumn("contaminated", F.col("n_hit") > 0)
