@@ -27,11 +27,15 @@ def with_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of every class of near duplicates: the one with the smallest doc_id."""
-    classes = similar_documents(docs)
-    first = stored(classes.where("doc_id = component_id").select("doc_id").distinct(), "kept-documents")
-    kept = docs.join(first, "doc_id", "left_semi")
-    return kept.dropDuplicates(["doc_id"]) if kept.select("doc_id").count() > first.count() else kept
+    """One document of every class of near duplicates.
+
+    Rows are told apart by a number of their own, so different texts stay even if they
+    share a doc_id or have none.
+    """
+    row = F.monotonically_increasing_id().alias("doc_id")
+    numbered = stored(docs.select(row, F.struct(*docs.columns).alias("document")), "numbered-documents")
+    classes = similar_documents(numbered.select("doc_id", "document.text"))
+    return numbered.join(classes.where("doc_id = component_id"), "doc_id", "left_semi").select("document.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
