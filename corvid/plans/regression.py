@@ -42,13 +42,22 @@ def checked_dataset(spark: SparkSession, tables_dir: str, dataset: str) -> DataF
     return checked(parsed_observations(spark, tables_dir, dataset), f"data set {dataset!r}", ["line_no"])
 
 
+def fitted(parsed: DataFrame, name: str) -> DataFrame:
+    """(i, beta) of parsed lines, which are read once; a failure names the lines that caused it."""
+    try:
+        return M.ols(parsed)
+    except M.RegressionError:
+        checked(parsed, name, [])
+        raise
+
+
 def csv_regression(spark: SparkSession, path: str) -> DataFrame:
     """(i, beta) of the least-squares fit to a headerless CSV file, or a folder of them, with lines ``y,x1,..,xk``.
 
     Raises RegressionError if a line is blank or holds anything but numbers, if lines
     differ in length, or if columns are linearly dependent.
     """
-    return M.ols(checked(M.parse_fields(spread(read_lines(spark, path)), ["line"]), path, []))
+    return fitted(M.parse_fields(spread(read_lines(spark, path)), ["line"]), path)
 
 
 def read_observations(spark: SparkSession, tables_dir: str, dataset: str = DEFAULT_DATASET) -> DataFrame:
@@ -87,7 +96,7 @@ def linear_regression(spark: SparkSession, tables_dir: str, dataset: str = DEFAU
     Every line is validated before fitting; an invalid data set or linearly
     dependent design columns raise RegressionError.
     """
-    betas = M.ols(checked_dataset(spark, tables_dir, dataset))
+    betas = fitted(parsed_observations(spark, tables_dir, dataset), f"data set {dataset!r}")
     path = out_dir or work_dir(spark, "linear_regression")
     betas.orderBy("i").write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
@@ -98,6 +107,30 @@ def regression_by_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.regression_by_group(parsed_observations(spark, tables_dir))
 
 
+def regression_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(dataset, i, beta, std_error, n, r_squared): how far the fit of each data set can be trusted."""
+    return M.regression_report(parsed_observations(spark, tables_dir))
+
+
+def regression_cross_validation(spark: SparkSession, tables_dir: str, folds: int = 5, out_dir: str | None = None) -> DataFrame:
+    """(dataset, status, n, rmse, mean_rmse): how well each data set's model predicts lines it has not seen.
+
+    Every line is predicted from the lines of all other folds; ``mean_rmse`` is the error of
+    predicting their mean. The predictions are stored in ``out_dir``. A data set is 'singular'
+    if one of its models is.
+    """
+    parsed = parsed_observations(spark, tables_dir).drop("line")
+    path = out_dir or work_dir(spark, "cross-validation")
+    M.fold_models(parsed, folds).write.mode("errorifexists").parquet(f"{path}/models")
+    models = spark.read.parquet(f"{path}/models")
+    M.held_out_predictions(parsed, models, folds).write.mode("errorifexists").parquet(f"{path}/predictions")
+    status = models.groupBy("dataset").agg(F.when(F.bool_and(F.col("status") == "ok"), "ok").otherwise(F.max(F.when(F.col("status") != "ok", F.col("status")))).alias("status"))
+    off = [F.sqrt(F.avg(F.pow(F.col("y") - F.col(c), 2))).alias(name) for c, name in (("predicted", "rmse"), ("mean_y", "mean_rmse"))]
+    errors = spark.read.parquet(f"{path}/predictions").groupBy("dataset").agg(F.count("*").alias("n"), *off)
+    found = status.join(errors, "dataset", "left")
+    return found.select("dataset", "status", *(F.when(F.col("status") == "ok", F.col(c)).alias(c) for c in ("n", "rmse", "mean_rmse")))
+
+
 def embeddings_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(i, beta) of the embeddings' label on their vector components (a wide fit)."""
     emb = read_table(spark, tables_dir, "embeddings")

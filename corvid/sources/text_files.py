@@ -184,16 +184,20 @@ def _bad_title(title: Column, strict: bool = False) -> Column:
     return bad
 
 
-def _bad_links(links: Column) -> Column:
-    """Links that would not read back. A tab is allowed: readers split at the first tab only."""
-    return F.exists(links, lambda x: x.isNull() | x.contains("\n") | x.contains("\r") | x.contains(LINK_SEP) | (x == ""))
+def _links_text(links: Column, title: Column) -> Column:
+    """``links`` as one text; fails exactly where they would not read back.
+
+    Such links are null or empty, hold a line break or the delimiter, or end so that they
+    form one together with the delimiter. A tab is allowed: readers split at the first tab only.
+    """
+    text = F.array_join(links, LINK_SEP)
+    kept = _split_links(text).eqNullSafe(links) & ~text.contains("\n") & ~text.contains("\r")
+    return F.when(kept, text).otherwise(F.raise_error(F.concat(F.lit("links cannot be stored as text for "), title)))
 
 
 def adjacency_lines(df: DataFrame, strict: bool = False) -> DataFrame:
     title = _checked(F.col("title"), _bad_title(F.col("title"), strict), "title cannot be stored as text: ")
-    links = F.when(_bad_links(F.col("links")), F.raise_error(F.concat(F.lit("links cannot be stored as text for "), F.col("title")))).otherwise(
-        F.array_join(F.col("links"), LINK_SEP)
-    )
+    links = _links_text(F.col("links"), F.col("title"))
     return df.sortWithinPartitions("title").select(F.concat(title, F.lit("\t"), links).alias("value"))
 
 
@@ -204,9 +208,7 @@ def write_adjacency(df: DataFrame, path: str, mode: str = "errorifexists", stric
 
 def rank_state_lines(df: DataFrame, strict: bool = False) -> DataFrame:
     title = _checked(F.col("title"), _bad_title(F.col("title"), strict), "title cannot be stored as text: ")
-    links = F.when(_bad_links(F.col("links")), F.raise_error(F.concat(F.lit("links cannot be stored as text for "), F.col("title")))).otherwise(
-        F.array_join(F.col("links"), LINK_SEP)
-    )
+    links = _links_text(F.col("links"), F.col("title"))
     line = F.concat(title, F.lit("\t"), double_text(F.col("rank")), F.lit(TERM_DOC_SEP), links)
     return df.sortWithinPartitions("title").select(line.alias("value"))
 

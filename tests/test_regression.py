@@ -1,12 +1,13 @@
-"""Least squares from summed normal equations, validation and failure cases."""
+"""Least squares from reduced triangles, validation and failure cases."""
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from corvid.operators import least_squares as L
 from corvid.operators import regression as M
-from corvid.plans.regression import csv_regression, embeddings_regression, linear_regression, regression_by_dataset
+from corvid.plans.regression import csv_regression, embeddings_regression, linear_regression, regression_by_dataset, regression_cross_validation
 from corvid.sources.tables import read_table
 
 
@@ -149,13 +150,97 @@ def test_dependent_columns_are_singular_at_any_offset(spark, other):
     assert [r.status for r in got] == ["singular"]
 
 
-def test_sums_held_by_a_task_go_out_at_the_limit(monkeypatch):
-    monkeypatch.setattr(M, "HELD_VALUES", 20)
-    batches = [pd.DataFrame({"grp": [f"g{k}", "same"], "x": [[1.0 * k], [2.0 * k]], "y": [1.0, 2.0]}) for k in range(40)]
-    parts = pd.concat(M._partial_moments(iter(batches)))
+def test_triangles_held_by_a_task_go_out_at_the_limit(monkeypatch):
+    monkeypatch.setattr(L, "HELD_VALUES", 40)
+    batches = [pd.DataFrame({"grp": [f"g{k}", "same"], "x": [[1.0 * k], [2.0 * k]], "y": [1.0, 2.0], "valid": True}) for k in range(40)]
+    parts = pd.concat(L._parts(iter(batches)))
     assert len(parts) > 41
-    rows, means, _ = M._merged(parts[parts.grp == "same"])
-    assert (rows, means.tolist()) == (40, pytest.approx([39.0, 2.0]))
+    part = L.merged(parts[parts.grp == "same"])
+    assert (part.n_rows, part.triangle.largest.tolist()) == (40, [78.0, 2.0])
+
+
+def _numpy_fit(x, y):
+    """Slopes and intercept from centred columns."""
+    x, y = np.asarray(x, dtype="float64"), np.asarray(y, dtype="float64")
+    slopes = np.linalg.lstsq(x - x.mean(axis=0), y - y.mean(), rcond=None)[0]
+    return [y.mean() - slopes @ x.mean(axis=0), *slopes]
+
+
+@pytest.mark.parametrize("rows", [50, 1000])
+def test_microsecond_timestamps_keep_their_slope(spark, rows):
+    lines = [f"{3 + 2 * i},{1_700_000_000_000_000 + i}" for i in range(rows)]
+    got = M.regression_by_group(M.parse_lines(_obs(spark, lines).repartition(7))).orderBy("i").collect()
+    assert [r.status for r in got] == ["ok", "ok"]
+    assert got[1].beta == pytest.approx(2, abs=1e-12)
+
+
+def test_columns_that_differ_by_little_noise_are_independent(spark):
+    rng = np.random.default_rng(1)
+    x = rng.normal(size=(400, 1))
+    x = np.hstack([x, x + 1e-7 * rng.normal(size=(400, 1))])
+    y = 1 + x @ [2.0, 3.0]
+    got = _fit(spark, [",".join(map(repr, map(float, [b, *a]))) for a, b in zip(x, y)]).orderBy("i").collect()
+    assert [r.beta for r in got] == pytest.approx([1, 2, 3], abs=1e-6)
+
+
+def test_powers_of_a_column_are_independent(spark):
+    x = np.array([[(i / 50) ** p for p in range(1, 11)] for i in range(1, 201)])
+    y = x @ np.linspace(1, -1, 10) + 5
+    got = [r.beta for r in _fit(spark, [",".join(map(repr, map(float, [b, *a]))) for a, b in zip(x, y)]).orderBy("i").collect()]
+    assert np.allclose(got[0] + x @ got[1:], y, rtol=1e-10)
+
+
+def test_sums_of_columns_are_dependent_despite_rounding(spark):
+    rng = np.random.default_rng(4)
+    x = np.round(rng.normal(size=(3000, 12)) * 10.0 ** rng.integers(-3, 7, size=12), 6)
+    last = np.round(x @ rng.choice([0.0, 1.0, -1.0], size=12), 6)
+    lines = [",".join(map(repr, map(float, [i, *a, b]))) for i, (a, b) in enumerate(zip(x, last))]
+    assert [r.status for r in M.regression_by_group(M.parse_lines(_obs(spark, lines).repartition(6))).collect()] == ["singular"]
+
+
+def test_report_matches_the_inverse_of_the_normal_equations(spark):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(300, 4)) * [1, 10, 0.1, 3] + [0, 5, 100, -2]
+    y = 2 + x @ [1, -1, 5, 0] + rng.normal(size=300)
+    lines = [",".join(map(repr, map(float, [b, *a]))) for a, b in zip(x, y)]
+    got = M.regression_report(M.parse_lines(_obs(spark, lines).repartition(5))).orderBy("i").collect()
+    z = np.column_stack([np.ones(300), x])
+    rest = y - z @ np.array(_numpy_fit(x, y))
+    errors = np.sqrt(rest @ rest / 295 * np.diag(np.linalg.inv(z.T @ z)))
+    assert [r.beta for r in got] == pytest.approx(_numpy_fit(x, y), rel=1e-9)
+    assert [r.std_error for r in got] == pytest.approx(errors.tolist(), rel=1e-8)
+    assert {(r.n, round(r.r_squared, 10)) for r in got} == {(300, round(1 - rest @ rest / np.sum((y - y.mean()) ** 2), 10))}
+
+
+def test_report_has_nulls_where_nothing_can_be_said(spark):
+    as_many = M.regression_report(M.parse_lines(_obs(spark, ["1,0", "3,1"]))).collect()
+    assert [(r.std_error, r.n, r.r_squared) for r in as_many] == [(None, 2, pytest.approx(1))] * 2
+    level = M.regression_report(M.parse_lines(_obs(spark, ["0.1,0", "0.1,1", "0.1,5"]))).orderBy("i").collect()
+    assert [(r.beta, r.r_squared) for r in level] == [(pytest.approx(0.1), None), (pytest.approx(0), None)]
+    assert M.regression_report(M.parse_lines(_obs(spark, ["1,2", "x,3"]))).collect() == []
+
+
+def test_cross_validation_matches_a_loop_over_folds(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(83, 3)) + 1e6
+    y = x @ [1, -2, 0.5] + rng.normal(size=83)
+    lines = [("good", i + 1, ",".join(map(repr, map(float, [b, *a])))) for i, (a, b) in enumerate(zip(x, y))]
+    lines += [("bad", 1, "1,2"), ("bad", 2, "x,2"), ("short", 1, "1,2"), ("short", 2, "2,3"), ("one fold", 5, "1"), ("one fold", 10, "2"), ("means", 1, "1"), ("means", 2, "4")]
+    spark.createDataFrame([*lines, lines[0]], "dataset string, line_no bigint, line string").write.parquet(str(tmp_path / "observations.parquet"))
+    got = {r.dataset: r[1:] for r in regression_cross_validation(spark, str(tmp_path)).collect()}
+    off, off_mean = [], []
+    for fold in range(5):
+        held = np.arange(1, 84) % 5 == fold
+        intercept, *slopes = _numpy_fit(x[~held] - 1e6, y[~held])
+        off += list(y[held] - intercept - (x[held] - 1e6) @ slopes)
+        off_mean += list(y[held] - y[~held].mean())
+    assert got == {
+        "good": ("ok", 83, pytest.approx(np.sqrt(np.mean(np.square(off)))), pytest.approx(np.sqrt(np.mean(np.square(off_mean))))),
+        "bad": ("invalid", None, None, None),
+        "short": ("singular", None, None, None),
+        "one fold": ("singular", None, None, None),
+        "means": ("ok", 2, 3.0, 3.0),
+    }
 
 
 def test_csv_file_fit(spark, tmp_path):
