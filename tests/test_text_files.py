@@ -80,7 +80,7 @@ def test_rank_state_round_trip(spark, out_dir):
     assert back == sorted(rows)
 
 
-@pytest.mark.parametrize("title,links", [("A\tB", ["x"]), ("A\nB", ["x"]), ("A", ["x*#*#*#y"]), ("A", ["x\ny"]), ("A", ["a*#", "b"]), ("A", ["a*", "#*#*#b"]), ("A", ["", "b"])])
+@pytest.mark.parametrize("title,links", [("A\tB", ["x"]), ("A\nB", ["x"]), ("A", ["x*#*#*#y"]), ("A", ["x\ny"]), ("A", ["a*#", "b"]), ("A", ["", "b"])])
 def test_adjacency_rejects_what_cannot_be_read_back(spark, tmp_path, title, links):
     df = spark.createDataFrame([(title, links)], "title string, links array<string>")
     with pytest.raises(PySparkException):
@@ -99,7 +99,7 @@ def test_strict_titles(spark, tmp_path, title):
 
 
 def test_adjacency_round_trip(spark, out_dir):
-    rows = [("A", ["B", "B", "C", "X"]), ("D", []), ("E", [" A ", "tab\tlink"]), ("F", ["a", "b*#"]), ("G", ["a*#*", "*#b"])]
+    rows = [("A", ["B", "B", "C", "X"]), ("D", []), ("E", [" A ", "tab\tlink"]), ("F", ["a", "b*#"]), ("G", ["a*", "#*#*#b"])]
     df = spark.createDataFrame(rows, "title string, links array<string>")
     X.write_adjacency(df, out_dir)
     assert sorted((r.title, r.links) for r in X.read_adjacency(spark, out_dir).collect()) == sorted(rows)
