@@ -102,6 +102,25 @@ def broadcast_limit(spark) -> int:
     return int(text)
 
 
+def small_side(df: DataFrame, text_col: str) -> bool:
+    """Whether ``df``, a key column of text and a few numbers, is within the broadcast limit; it is measured, not estimated."""
+    size = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length(text_col)).alias("chars")).first()
+    limit = broadcast_limit(df.sparkSession)
+    return 0 < limit and (size["rows"] or 0) * 32 + (size["chars"] or 0) <= limit
+
+
+def count_requested(docs: DataFrame, terms: DataFrame, text_col: str = "line", doc_col: str = "doc_id") -> DataFrame:
+    """(term, doc_id, cnt) of the terms in ``terms`` (term, distinct) alone.
+
+    All other tokens are dropped before they are counted if the terms are few enough to be
+    broadcast, else right after.
+    """
+    if not small_side(terms, "term"):
+        return doc_word_count(docs, text_col, doc_col).join(terms, "term", "left_semi")
+    asked = terms_of(docs, text_col, doc_col).join(F.broadcast(terms), "term", "left_semi")
+    return asked.groupBy("term", "doc_id").agg(F.count(F.lit(1)).alias("cnt"))
+
+
 def weight_terms(counts: DataFrame, n: int, idf: str = "floor", store: bool = True) -> DataFrame:
     """(term, doc_id, tfidf) from (term, doc_id, cnt) and the corpus size ``n``.
 
@@ -125,10 +144,7 @@ def weight_terms(counts: DataFrame, n: int, idf: str = "floor", store: bool = Tr
     checkpoint_dir(counts.sparkSession)
     counts = counts.checkpoint()
     dfs = document_frequency(counts).checkpoint()
-    size = dfs.agg(F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length("term")).alias("chars")).first()
-    table_bytes = (size["rows"] or 0) * 32 + (size["chars"] or 0)
-    limit = broadcast_limit(counts.sparkSession)
-    side = F.broadcast(dfs) if 0 <= table_bytes <= limit and limit > 0 else dfs
+    side = F.broadcast(dfs) if small_side(dfs, "term") else dfs
     joined = counts.join(side, "term", "inner")
     tf = F.lit(1.0) + F.log10(F.col("cnt"))
     return joined.select("term", "doc_id", (tf * idf_expr(n, F.col("df"), idf)).alias("tfidf"))
@@ -201,22 +217,22 @@ def request_sets(requests: DataFrame) -> DataFrame:
     return once.join(once.groupBy("terms").agg(F.min("request_id").alias("set_id")), "terms").select("request_id", "set_id", "terms")
 
 
-def batch_search(index: DataFrame, requests: DataFrame, weight_col: str = "tfidf", best: int | None = None) -> DataFrame:
+def batch_search(index: DataFrame, requests: DataFrame, weight_col: str = "tfidf") -> DataFrame:
     """(request_id, doc_id, score) for every request and every document matching it.
 
     Each distinct set of terms is scored once and its scores serve all requests for it.
-    With ``best``, only that many documents are kept for each request, highest score
-    first (ties by doc_id), with their position; they are chosen before the scores
-    meet the requests. Terms and index can both hold a hot term, so their join relies on
-    the adaptive skew split; sums are aggregated partially before their shuffle.
+    If the requests are few enough to be broadcast, only the index is shuffled, by
+    document, and all scores are summed where its rows lie. Else requests and index meet
+    by term; both can hold a hot term, so that join relies on the adaptive skew split.
     """
-    asked = request_sets(requests)
+    checkpoint_dir(requests.sparkSession)
+    asked = request_sets(requests).checkpoint()
     wanted = asked.where(F.col("request_id") == F.col("set_id")).select("set_id", F.explode("terms").alias("term"))
-    hits = wanted.join(index.select("term", "doc_id", weight_col), "term", "inner")
-    scores = hits.groupBy("set_id", "doc_id").agg(F.sum(weight_col).alias("score"))
-    if best is not None:
-        scores = top_k_per_group(scores, ["set_id"], [F.desc("score"), F.asc("doc_id")], best)
-    return asked.select("request_id", "set_id").join(scores, "set_id").drop("set_id")
+    named, index = asked.select("request_id", "set_id"), index.select("term", "doc_id", weight_col)
+    if small_side(asked.select(F.array_join("terms", " ").alias("terms")), "terms"):
+        wanted, named, index = F.broadcast(wanted), F.broadcast(named), index.repartition("doc_id")
+    scores = index.join(wanted, "term").groupBy("set_id", "doc_id").agg(F.sum(weight_col).alias("score"))
+    return scores.join(named, "set_id").select("request_id", "doc_id", "score")
 
 
 def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k: int, position_col: str = "position") -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.operators import text as T
+from corvid.operators.ranked_search import best_documents, posting_blocks
 from corvid.session import work_dir
 from corvid.sources.tables import read_corpus, read_table, spread, visible_files
 from corvid.sources.text_files import (
@@ -153,16 +154,27 @@ def document_keywords_top5(spark: SparkSession, tables_dir: str, k: int = 5) ->
     return ranked.select("doc_id", "term", "tfidf", "position")
 
 
+def requested_tfidf(spark: SparkSession, tables_dir: str, requests: DataFrame) -> DataFrame:
+    """(term, doc_id, tfidf) of the terms that ``requests`` name, the only ones that are counted and weighted."""
+    terms = requests.select(F.explode("terms").alias("term")).distinct()
+    return T.weight_terms(T.count_requested(read_corpus(spark, tables_dir), terms), corpus_n(spark, tables_dir))
+
+
 def batch_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(request_id, doc_id, score) for every logged request against the corpus index."""
     requests = read_table(spark, tables_dir, "search_requests")
-    return T.batch_search(corpus_tfidf(spark, tables_dir), requests)
+    return T.batch_search(requested_tfidf(spark, tables_dir, requests), requests)
 
 
-def batch_search_top10(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
-    """(request_id, doc_id, score, position): the ``k`` best documents per request."""
+def batch_search_top10(spark: SparkSession, tables_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """(request_id, doc_id, score, position): the ``k`` best documents per request.
+
+    The index is stored in blocks of documents, most of which a search never opens.
+    """
     requests = read_table(spark, tables_dir, "search_requests")
-    return T.batch_search(corpus_tfidf(spark, tables_dir), requests, best=k).select("request_id", "doc_id", "score", "position")
+    path = _out(spark, out_dir, "posting_blocks")
+    posting_blocks(requested_tfidf(spark, tables_dir, requests)).sortWithinPartitions("term", "block").write.mode("errorifexists").parquet(path)
+    return best_documents(spark.read.parquet(path), requests, k)
 
 
 # ---------------------------------------------------------------- stored index
