@@ -1,23 +1,22 @@
-"""Day-by-day merge of newly landed corpus lines into a stored term-count table.
+"""Merge of newly landed corpus lines into a stored term-count table, day by day.
 
-The store holds two tables of per-day versions (see ``corvid.sources.changelog``):
-``keys`` lists the (file_id, line_no) merged on each day and ``counts`` holds,
-for each (term, doc_id) a day changed, its total after that day. Merging a
-day counts only lines not merged on an earlier day, so repeated deliveries
-count once, and rerunning a merged day rewrites the same version unchanged.
+The store holds two tables in buckets (see ``corvid.sources.bucketed``): ``keys``, the
+(file_id, line_no) merged so far, by file, and ``counts``, the occurrences of each term in
+each document, by document. A merge counts only lines that are new, so repeated deliveries
+count once, and reads only the buckets of the files and documents that got new lines.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.operators import text as T
-from corvid.sources import changelog
-from corvid.sources.tables import read_table, visible_files
 from corvid.session import work_dir
+from corvid.sources import bucketed
+from corvid.sources.tables import read_table, visible_files
 
 KEYS_SCHEMA = "file_id bigint, line_no bigint"
 COUNTS_SCHEMA = "term string, doc_id string, cnt bigint"
@@ -28,54 +27,39 @@ def day_number(ts) -> F.Column:
     return F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date"))
 
 
-def merge_day(lines: DataFrame, files: DataFrame, store: str, day: int) -> None:
-    """Upsert the counts of the lines that landed on ``day`` (days since 1970-01-01, UTC)."""
+def merge_lines(lines: DataFrame, files: DataFrame, store: str, version: int) -> None:
+    """Add the counts of all ``lines`` that the store does not hold yet, as its version ``version``.
+
+    Versions must ascend; one that is committed already is left as it is, so a merge can
+    be run again after any failure.
+    """
     spark = lines.sparkSession
     keys_dir, counts_dir = os.path.join(store, "keys"), os.path.join(store, "counts")
-    earlier = changelog.read_versions(spark, keys_dir, KEYS_SCHEMA).where(F.col("version") < day).select("file_id", "line_no")
-    landed = lines.where(day_number(F.col("landed_at")) == day).select("file_id", "line_no", "line").distinct()
-    fresh = landed.join(earlier, ["file_id", "line_no"], "left_anti").persist()
-    changelog.write_version(fresh.select("file_id", "line_no"), keys_dir, day)
-    delta = T.doc_word_count(fresh.join(visible_files(files), "file_id", "inner"))
-    before = changelog.read_versions(spark, counts_dir, COUNTS_SCHEMA).where(F.col("version") < day)
-    previous = before.groupBy("term", "doc_id").agg(F.max_by("cnt", "version").alias("cnt"))
-    merged = delta.join(previous.withColumnRenamed("cnt", "old"), ["term", "doc_id"], "left").select(
-        "term", "doc_id", (F.col("cnt") + F.coalesce(F.col("old"), F.lit(0))).cast("bigint").alias("cnt")
-    )
-    changelog.write_version(merged, counts_dir, day)
+    last = bucketed.newest(spark, keys_dir)
+    if last is not None and last >= version:
+        return
+    landed = lines.select("file_id", "line_no", "line").distinct().persist()
+    known = bucketed.read(spark, keys_dir, KEYS_SCHEMA, bucketed.buckets_in(landed, "file_id"))
+    fresh = landed.join(known, ["file_id", "line_no"], "left_anti").persist()
+    # The counts are committed first: a merge that ends in between finds them and adds only the keys.
+    if (bucketed.newest(spark, counts_dir) or -1) < version:
+        delta = T.doc_word_count(fresh.join(visible_files(files), "file_id")).persist()
+        before = bucketed.read(spark, counts_dir, COUNTS_SCHEMA, bucketed.buckets_in(delta, "doc_id"))
+        merged = before.union(delta).groupBy("term", "doc_id").agg(F.sum("cnt").alias("cnt"))
+        bucketed.write(merged, counts_dir, version, "doc_id")
+        delta.unpersist()
+    bucketed.write(known.union(fresh.select("file_id", "line_no")), keys_dir, version, "file_id")
     fresh.unpersist()
+    landed.unpersist()
 
 
-def merge_days(lines: DataFrame, files: DataFrame, store: str) -> None:
-    """Merge every landing day at once, writing the same versions day-by-day merges would.
-
-    A line is merged on the first day any copy of it landed. Per (term,
-    doc_id) the day totals are running sums over days in order, a window over
-    one key's days (at most one row per day and key). The store must be new.
-    """
-    keys_dir, counts_dir = os.path.join(store, "keys"), os.path.join(store, "counts")
-    first = lines.select("file_id", "line_no", "line", day_number(F.col("landed_at")).alias("version")).groupBy(
-        "file_id", "line_no", "line"
-    ).agg(F.min("version").alias("version"))
-    first = first.persist()
-    # Range-partitioning on (day, key) gives each task a slice of one or two
-    # days, so a day is written by as many tasks as its size needs and the
-    # number of files stays near tasks + days.
-    parts = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keys = first.select("file_id", "line_no", "version").repartitionByRange(parts, "version", "file_id", "line_no")
-    keys.write.mode("errorifexists").partitionBy("version").parquet(keys_dir)
-    docs = first.join(visible_files(files), "file_id", "inner")
-    tokens = docs.select(F.explode(T.tokens(F.col("line"))).alias("term"), "doc_id", "version")
-    daily = tokens.groupBy("term", "doc_id", "version").agg(F.count(F.lit(1)).alias("cnt"))
-    running = Window.partitionBy("term", "doc_id").orderBy("version").rowsBetween(Window.unboundedPreceding, 0)
-    totals = daily.select("term", "doc_id", "version", F.sum("cnt").over(running).cast("bigint").alias("cnt"))
-    totals = totals.repartitionByRange(parts, "version", "term", "doc_id")
-    totals.write.mode("errorifexists").partitionBy("version").parquet(counts_dir)
-    first.unpersist()
+def merge_day(lines: DataFrame, files: DataFrame, store: str, day: int) -> None:
+    """Merge the lines that landed on ``day`` (days since 1970-01-01, UTC); days must come in order."""
+    merge_lines(lines.where(day_number(F.col("landed_at")) == day), files, store, day)
 
 
 def stored_counts(spark: SparkSession, store: str) -> DataFrame:
-    return changelog.read_current(spark, os.path.join(store, "counts"), COUNTS_SCHEMA, ["term", "doc_id"])
+    return bucketed.read(spark, os.path.join(store, "counts"), COUNTS_SCHEMA)
 
 
 def landing_days(lines: DataFrame) -> list[int]:
@@ -83,8 +67,17 @@ def landing_days(lines: DataFrame) -> list[int]:
     return [r[0] for r in lines.select(day_number(F.col("landed_at")).alias("d")).distinct().orderBy("d").collect()]
 
 
-def incremental_index_merge(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Merge all landing days of the corpus into a stored count table and return it."""
+def incremental_index_merge(spark: SparkSession, tables_dir: str, store: str | None = None, recent_days: int = 3) -> DataFrame:
+    """Load the corpus's history into a stored count table, merge its last days one by one, and return the table.
+
+    With a ``store`` that holds earlier days, only later ones are merged.
+    """
     path = store or work_dir(spark, "term_counts")
-    merge_days(read_table(spark, tables_dir, "corpus_lines"), read_table(spark, tables_dir, "corpus_files"), path)
+    lines, files = read_table(spark, tables_dir, "corpus_lines"), read_table(spark, tables_dir, "corpus_files")
+    days = landing_days(lines)
+    history = days[: max(0, len(days) - recent_days)]
+    if history and bucketed.newest(spark, os.path.join(path, "keys")) is None:
+        merge_lines(lines.where(day_number(F.col("landed_at")) <= history[-1]), files, path, history[-1])
+    for day in days:
+        merge_day(lines, files, path, day)
     return stored_counts(spark, path)

@@ -154,10 +154,13 @@ def test_day_by_day_merge_equals_one_pass_and_reruns_change_nothing(spark, tmp_p
     ).select("file_id", "line_no", "line", F.timestamp_micros("landed_us").alias("landed_at"))
     files = spark.createDataFrame(FILES, "file_id bigint, path string")
     stepwise, one_pass = str(tmp_path / "steps"), str(tmp_path / "once")
-    for d in I.landing_days(lines):
+    days = I.landing_days(lines)
+    for d in days:
         I.merge_day(lines, files, stepwise, d)
-    I.merge_day(lines, files, stepwise, I.landing_days(lines)[1])
-    I.merge_days(lines, files, one_pass)
+    stored = sorted(I.stored_counts(spark, stepwise).inputFiles())
+    I.merge_day(lines, files, stepwise, days[1])
+    assert sorted(I.stored_counts(spark, stepwise).inputFiles()) == stored
+    I.merge_lines(lines, files, one_pass, days[-1])
     a = I.stored_counts(spark, stepwise).toPandas()
     b = I.stored_counts(spark, one_pass).toPandas()[list(a.columns)]
     expected = T.doc_word_count(corpus_documents(files, lines)).toPandas()[list(a.columns)]
