@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corvid.functions.markup import page_links, page_title
-from corvid.session import checkpoint_dir
+from corvid.session import checkpoint_dir, work_dir
 from corvid.sources.text_files import rank_state_lines
 
 DAMPING = 0.85
@@ -186,18 +186,64 @@ def co_partitioned_ranks(ranks: DataFrame, prepared: PreparedGraph) -> DataFrame
     return ranks.repartition(prepared.partitions, "title")
 
 
-def run_round(prepared: PreparedGraph, ranks: DataFrame, damping: float = DAMPING) -> DataFrame:
-    """One round on a prepared graph; ``ranks`` must be partitioned like the vertices."""
+def shares_sent(prepared: PreparedGraph, ranks: DataFrame) -> DataFrame:
+    """(title, mass): what the pages of ``ranks`` send along their links, summed per target; undamped."""
     r = ranks.select(F.col("title").alias("src"), "rank")
-    cold = prepared.cold_edges.join(r, "src", "inner").select("dst", (F.col("w") * F.col("rank")).alias("share"))
-    parts = [cold]
+    shares = prepared.cold_edges.join(r, "src", "inner").select("dst", (F.col("w") * F.col("rank")).alias("share"))
     if prepared.hot_titles:
         hot_ranks = r.where(F.col("src").isin(prepared.hot_titles))
         hot = prepared.hot_edges.join(F.broadcast(hot_ranks), "src", "inner")
-        parts.append(hot.select("dst", (F.col("w") * F.col("rank")).alias("share")))
-    shares = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    incoming = shares.groupBy(F.col("dst").alias("title")).agg(F.sum("share").alias("mass"))
-    return apply_damping(prepared.vertices, incoming, damping)
+        shares = shares.unionByName(hot.select("dst", (F.col("w") * F.col("rank")).alias("share")))
+    return shares.groupBy(F.col("dst").alias("title")).agg(F.sum("share").alias("mass"))
+
+
+def run_round(prepared: PreparedGraph, ranks: DataFrame, damping: float = DAMPING) -> DataFrame:
+    """One round on a prepared graph; ``ranks`` must be partitioned like the vertices."""
+    return apply_damping(prepared.vertices, shares_sent(prepared, ranks), damping)
+
+
+def pass_on_changes(
+    prepared: PreparedGraph, ranks: DataFrame, bound: float, max_rounds: int, damping: float = DAMPING, check_every: int = 5, on_round=None
+) -> tuple[DataFrame, int]:
+    """(ranks, rounds run) after up to ``max_rounds`` rounds in which only pages whose rank still changes send anything.
+
+    The first round is a full one and tells how much every rank changes. After that a page
+    sends its change on once it exceeds ``bound`` and keeps smaller ones until they add up,
+    so a round's work follows the number of pages that still move. It ends early when none does.
+
+    Every rank is within ``bound`` / (1 - damping), relative, of what full rounds give: changes
+    held back reach other pages along the same paths as the constant 1 - damping, of which
+    ranks are the sum. That holds after any number of rounds and for the fixed point.
+
+    Each round's changes are a small table in the shared work folder, so lineage stays short.
+    ``on_round(sent)`` sees the (title, rank) changes sent in each later round.
+    """
+    spark = prepared.vertices.sparkSession
+    folder = work_dir(spark, "rank-changes")
+
+    def changes(i: int) -> DataFrame:
+        return spark.read.schema("title string, rank double").parquet(os.path.join(folder, f"round={i}"))
+
+    large = F.abs("rank") > bound
+    with shuffle_partitions(spark, prepared.partitions):
+        start = co_partitioned_ranks(ranks, prepared).checkpoint(eager=True)
+        after = run_round(prepared, start, damping).join(start.withColumnRenamed("rank", "old"), "title")
+        after.select("title", (F.col("rank") - F.col("old")).alias("rank")).where("rank <> 0").write.parquet(os.path.join(folder, "round=1"))
+        done = 1
+        while done < max_rounds:
+            if (done - 1) % check_every == 0 and not changes(done).where(large).limit(1).count():
+                break
+            sent = co_partitioned_ranks(changes(done).where(large), prepared)
+            if on_round is not None:
+                on_round(sent)
+            arrived = shares_sent(prepared, sent).select("title", (F.col("mass") * damping).alias("rank"))
+            left = changes(done).where(~large).union(arrived).groupBy("title").agg(F.sum("rank").alias("rank"))
+            done += 1
+            left.write.parquet(os.path.join(folder, f"round={done}"))
+        # A change counts in the round that sends it on, and the last ones as they are.
+        every = spark.read.schema("title string, rank double, round int").parquet(folder)
+        counted = every.where(large | (F.col("round") == done)).select("title", "rank")
+        return start.union(counted).groupBy("title").agg(F.sum("rank").alias("rank")).checkpoint(eager=True), done
 
 
 def iterate_pagerank(
@@ -272,21 +318,16 @@ def _iterate(prepared, ranks, rounds, damping, on_round, until, state_dir, first
     return current, done
 
 
-def converge_pagerank(
-    prepared: PreparedGraph, ranks: DataFrame, max_change: float = 1e-10, damping: float = DAMPING, max_rounds: int = 1000
-) -> DataFrame:
-    """Iterate from ``ranks`` until no rank moves more than ``max_change`` in a round.
+def settle_pagerank(prepared: PreparedGraph, ranks: DataFrame, max_change: float = 1e-7, damping: float = DAMPING, max_rounds: int = 1000) -> DataFrame:
+    """Go on from ``ranks`` until no page has a change of more than ``max_change`` to pass on.
 
-    Changes shrink by about the damping factor per round, so the distance
-    left to the fixed point is about max_change * d / (1 - d); with every
-    rank at least 1 - d, the default leaves each rank far within 1e-6
-    (relative) of it. Each round is checkpointed. Raises RuntimeError if the ranks
-    still move after ``max_rounds``.
+    Every rank is then within max_change / (1 - damping), relative, of the fixed point.
+    Raises RuntimeError if ranks still change after ``max_rounds``.
     """
-    current, done = iterate_pagerank(prepared, ranks, max_rounds, damping, until=max_change, check_every=5)
+    settled, done = pass_on_changes(prepared, ranks, max_change, max_rounds, damping)
     if done >= max_rounds:
-        raise RuntimeError(f"ranks still moved by more than {max_change} after {max_rounds} rounds")
-    return current
+        raise RuntimeError(f"ranks still changed by more than {max_change} after {max_rounds} rounds")
+    return settled
 
 
 def rank_positions(ranks: DataFrame) -> list[Column]:

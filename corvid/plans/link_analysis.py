@@ -199,13 +199,19 @@ def pagerank_converged(spark: SparkSession, tables_dir: str, tolerance: float =
     return ranked(final).select("title", "rank", F.lit(done).cast("int").alias("rounds"), "position")
 
 
-def approx_pagerank(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS) -> DataFrame:
-    """(title, rank) after ten rounds, for users who need neither the order nor the stored texts of ``pagerank``.
+def approx_pagerank(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS, within: float = 0.01) -> DataFrame:
+    """(title, rank), each rank within ``within`` (relative) of that of ``pagerank``.
 
-    Without them a run costs the rounds alone. Ranks differ from those of ``pagerank`` by rounding at most.
+    After the first round only pages whose rank still changes noticeably send shares; most
+    have no links to them or settle early.
     """
     pages = wiki_pages(spark, tables_dir)
-    return run_pagerank(stored_graph(pages), G.page_count_value(pages), rounds)[0].select("title", "rank")
+    prepared = G.prepare_graph(stored_graph(pages))
+    try:
+        start = G.initial_ranks(prepared.vertices, G.page_count_value(pages))
+        return G.pass_on_changes(prepared, start, within * (1 - G.DAMPING), rounds, check_every=rounds)[0]
+    finally:
+        prepared.release()
 
 
 # ---------------------------------------------------------------- stored states

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corvid.functions.text import is_decimal, lenient_double
-from corvid.operators.graph import converge_pagerank, prepare_graph
+from corvid.operators.graph import settle_pagerank, prepare_graph
 from corvid.operators.text import approx_top_terms, number_by
 from corvid.plans import link_analysis as L
 from corvid.plans import retrieval as R
@@ -60,4 +60,4 @@ def test_ranks_that_do_not_settle_raise(spark):
     links = spark.createDataFrame([("a", ["b"]), ("b", ["c"]), ("c", ["a", "b"])], "title string, links array<string>")
     with pytest.raises(RuntimeError):
         prepared = prepare_graph(links)
-        converge_pagerank(prepared, links.selectExpr("title", "1.0D rank"), max_rounds=5)
+        settle_pagerank(prepared, links.selectExpr("title", "1.0D rank"), max_rounds=5)

@@ -1,6 +1,7 @@
 """Page parsing, the link graph and PageRank on a small hand-made dump."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -121,3 +122,43 @@ def test_empty_dump(spark):
     graph = G.link_graph(G.parse_pages(pages))
     assert G.page_count_value(pages) == 0
     assert G.initial_ranks(graph.select("title"), 0).count() == 0
+
+
+def random_graph(spark, pages: int, seed: int):
+    """Pages that link to up to eight others, most of them to the first ten; a third of them have no links."""
+    rng = random.Random(seed)
+
+    def target():
+        return f"p{rng.choice([rng.randrange(10), rng.randrange(pages)])}"
+
+    return spark.createDataFrame([(f"p{i}", [target() for _ in range(rng.choice([0, 2, 8]))]) for i in range(pages)], "title string, links array<string>")
+
+
+def senders(changes: list, graph) -> int:
+    """How many shares the rounds sent along links."""
+    degree = {r.title: len(r.links) for r in graph.collect()}
+    return sum(degree[t] for sent in changes for t in sent)
+
+
+def test_passing_on_changes_stays_near_full_rounds_and_sends_less(spark):
+    graph = random_graph(spark, 400, 1).persist()
+    prepared = G.prepare_graph(graph, partitions=3, hot_share=0.05)
+    start = G.initial_ranks(prepared.vertices, 400)
+    full = {r.title: r.rank for r in G.iterate_pagerank(prepared, start, 10)[0].collect()}
+    sent = []
+    near, done = G.pass_on_changes(prepared, start, 0.0015, 10, on_round=lambda changes: sent.append([r.title for r in changes.collect()]))
+    near = {r.title: r.rank for r in near.collect()}
+    assert done == 10 and near.keys() == full.keys()
+    assert max(abs(near[t] / full[t] - 1) for t in full) <= 0.01
+    assert 0 < senders(sent, graph) < 0.6 * 9 * senders([full], graph)
+
+
+def test_settled_ranks_take_little_work_for_a_small_change(spark):
+    graph = random_graph(spark, 400, 2)
+    settled = G.settle_pagerank(G.prepare_graph(graph, partitions=3), graph.selectExpr("title", "1D rank"))
+    changed = graph.withColumn("links", F.when(F.col("title") == "p300", F.array(F.lit("p301"))).otherwise(F.col("links")))
+    prepared, sent = G.prepare_graph(changed, partitions=3), []
+    exact = {r.title: r.rank for r in G.iterate_pagerank(prepared, graph.selectExpr("title", "1D rank"), 130)[0].collect()}
+    again, _ = G.pass_on_changes(prepared, settled, 1e-7, 1000, on_round=lambda changes: sent.append(changes.count()))
+    assert max(abs(r.rank / exact[r.title] - 1) for r in again.collect()) < 6.7e-7
+    assert sent[0] < 12 and sum(sent) < 20 * 400
