@@ -235,6 +235,36 @@ def batch_search(index: DataFrame, requests: DataFrame, weight_col: str = "tfidf
     return scores.join(named, "set_id").select("request_id", "doc_id", "score")
 
 
+def similar_documents(index: DataFrame, doc_id: str, weight_col: str = "tfidf") -> DataFrame:
+    """(doc_id, similarity): how much each other document's weights are like those of ``doc_id``, from 0 to 1.
+
+    The similarity is the cosine of both lists of weights. Documents without a common term,
+    and all if ``doc_id`` is not in the index, give no rows. The index is read twice, so it
+    should be stored.
+    """
+    weight = F.col(weight_col)
+    given = index.where(F.col("doc_id") == doc_id).select("term", weight.alias("given"))
+    lengths = index.groupBy("doc_id").agg(F.sqrt(F.sum(weight * weight)).alias("length"))
+    own = given.agg(F.sqrt(F.sum(F.col("given") * F.col("given"))).alias("own"))
+    shared = index.where(F.col("doc_id") != doc_id).join(given, "term").groupBy("doc_id").agg(F.sum(weight * F.col("given")).alias("dot"))
+    # One row, the length of the given document.
+    return shared.join(lengths, "doc_id").join(F.broadcast(own)).select("doc_id", (F.col("dot") / F.col("length") / F.col("own")).alias("similarity"))
+
+
+def matching_documents(pairs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(set_id, matches): how many documents hold at least one term of each set; sets without a match are absent.
+
+    ``pairs`` are the different (term, doc_id), ``wanted`` the (set_id, term). A term's
+    documents are bits of numbered documents, which are combined for each set, so that its
+    matches are never listed.
+    """
+    numbers = number_by(pairs.select("doc_id").distinct(), [F.asc("doc_id")], "number")
+    placed = pairs.join(numbers, "doc_id").select("term", F.bitmap_bucket_number("number").alias("bucket"), F.bitmap_bit_position("number").alias("bit"))
+    bits = placed.groupBy("term", "bucket").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    together = wanted.join(bits, "term").groupBy("set_id", "bucket").agg(F.bitmap_count(F.bitmap_or_agg("bits")).alias("n"))
+    return together.groupBy("set_id").agg(F.sum("n").alias("matches"))
+
+
 def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k: int, position_col: str = "position") -> DataFrame:
     """The first ``k`` rows of each group under ``order``, numbered from 1.
 

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from corvid.operators import text as T
 from corvid.operators.ranked_search import best_documents, posting_blocks
-from corvid.session import work_dir
+from corvid.session import checkpoint_dir, work_dir
 from corvid.sources.tables import read_corpus, read_table, spread, visible_files
 from corvid.sources.text_files import (
+    corpus_file_count,
     parse_term_scores,
+    read_corpus_files,
     read_lines,
     score_lines,
     write_term_scores,
@@ -177,6 +179,70 @@ def batch_search_top10(spark: SparkSession, tables_dir: str, k: int = 10, out_di
     return best_documents(spark.read.parquet(path), requests, k)
 
 
+def batch_search_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(client, requests, mean_matches): who sends requests, and how many documents they match on average."""
+    requests = read_table(spark, tables_dir, "search_requests")
+    checkpoint_dir(spark)
+    asked = T.request_sets(requests).checkpoint()
+    wanted = asked.where("request_id = set_id").select("set_id", F.explode("terms").alias("term"))
+    pairs = T.count_requested(read_corpus(spark, tables_dir), wanted.select("term").distinct()).select("term", "doc_id").checkpoint()
+    clients = requests.groupBy("request_id").agg(F.first("client").alias("client"))
+    matches = asked.select("request_id", "set_id").join(T.matching_documents(pairs, wanted), "set_id", "left")
+    counted = clients.join(matches, "request_id").groupBy("client")
+    return counted.agg(F.count("*").alias("requests"), (F.sum(F.coalesce("matches", F.lit(0))) / F.count("*")).alias("mean_matches"))
+
+
+def search_quality(spark: SparkSession, tables_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """(request_id, returned, relevant_found, precision_at_10, recall_at_10) of every judged request.
+
+    Only judged requests are searched. Results are ordered by score, rounded so that ties do
+    not hang on the order of sums. Their mean precision is stored as ``<out_dir>/mean``.
+    """
+    judged = read_table(spark, tables_dir, "relevance_judgments").where("relevant is not null").distinct()
+    requests = read_table(spark, tables_dir, "search_requests").join(judged, "request_id", "left_semi")
+    scores = T.batch_search(requested_tfidf(spark, tables_dir, requests), requests).withColumn("score", F.round("score", 9))
+    best = T.top_k_per_group(scores, ["request_id"], [F.desc("score"), F.asc("doc_id")], k)
+    found = best.join(judged, ["request_id", "doc_id"], "left").groupBy("request_id")
+    found = found.agg(F.count("*").alias("returned"), F.count_if("relevant").alias("relevant_found"))
+    wanted = judged.groupBy("request_id").agg(F.count_if("relevant").alias("relevant"))
+    both = requests.select("request_id").distinct().join(wanted, "request_id").join(found, "request_id", "left").na.fill(0)
+    quality = both.select(
+        "request_id",
+        F.col("returned").cast("int").alias("returned"),
+        F.col("relevant_found").cast("int").alias("relevant_found"),
+        (F.col("relevant_found") / F.lit(k)).alias("precision_at_10"),
+        F.when(F.col("relevant") > 0, F.col("relevant_found") / F.col("relevant")).alias("recall_at_10"),
+    )
+    path = _out(spark, out_dir, "search_quality")
+    quality.write.mode("errorifexists").parquet(os.path.join(path, "requests"))
+    stored = spark.read.parquet(os.path.join(path, "requests"))
+    stored.agg(F.avg("precision_at_10").alias("mean_precision"), F.count("*").alias("requests")).write.mode("errorifexists").parquet(os.path.join(path, "mean"))
+    return stored
+
+
+def similar_documents(spark: SparkSession, tables_dir: str, doc_id: str = "all-proceedings.txt") -> DataFrame:
+    """(doc_id, similarity) of all corpus documents that share a term with ``doc_id``."""
+    checkpoint_dir(spark)
+    return T.similar_documents(corpus_tfidf(spark, tables_dir).checkpoint(), doc_id)
+
+
+# ---------------------------------------------------------------- folders of text files
+
+def text_folder_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """(term, doc_id, cnt) over a folder of text files and its subfolders."""
+    return T.doc_word_count(read_corpus_files(spark, folder))
+
+
+def index_text_folder(spark: SparkSession, folder: str, index_dir: str) -> DataFrame:
+    """Index a folder of text files by TF-IDF and store the index; empty files count as documents."""
+    return store_index(T.weight_terms(text_folder_counts(spark, folder), corpus_file_count(spark, folder)), index_dir)
+
+
+def search_index(spark: SparkSession, index_dir: str, terms: list[str] | None = None) -> DataFrame:
+    """(doc_id, score) for ``terms`` from a stored index, of which only the parts with these terms are read."""
+    return T.search(spark.read.parquet(index_dir), DEFAULT_TERMS if terms is None else terms)
+
+
 # ---------------------------------------------------------------- stored index
 
 def saved_index(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -103,6 +103,32 @@ SELECT request_id, doc_id, score, CAST(position AS INTEGER) AS position FROM (
   FROM scores)
 WHERE position <= 10"""
 
+BATCH_SEARCH_BY_CLIENT_SQL = "WITH" + _CORPUS + "," + _TOKENS + "," + _REQUESTS + """,
+matches AS (SELECT r.request_id, count(DISTINCT t.doc_id) AS n FROM requests r JOIN counts t USING (term) GROUP BY r.request_id)
+SELECT client, count(*) AS requests, sum(coalesce(n, 0)) / count(*) AS mean_matches
+FROM (SELECT DISTINCT ON (request_id) request_id, client FROM search_requests) LEFT JOIN matches USING (request_id) GROUP BY client"""
+
+SEARCH_QUALITY_SQL = "WITH" + _CORPUS + "," + _TOKENS + "," + _REQUESTS + """,
+judged AS (SELECT DISTINCT request_id, doc_id, relevant FROM relevance_judgments WHERE relevant IS NOT NULL),
+scores AS (
+  SELECT r.request_id, t.doc_id, round(sum(t.tfidf), 9) AS score FROM requests r JOIN tfidf t USING (term)
+  WHERE r.request_id IN (SELECT request_id FROM judged) GROUP BY r.request_id, t.doc_id
+),
+best AS (SELECT * FROM scores QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY score DESC, doc_id COLLATE "C") <= 10),
+found AS (
+  SELECT request_id, count(*) AS returned, count(*) FILTER (relevant) AS found FROM best LEFT JOIN judged USING (request_id, doc_id) GROUP BY request_id
+),
+wanted AS (SELECT request_id, count(*) FILTER (relevant) AS relevant FROM judged GROUP BY request_id)
+SELECT request_id, coalesce(returned, 0)::INT AS returned, coalesce(found, 0)::INT AS relevant_found, coalesce(found, 0) / 10 AS precision_at_10,
+       CASE WHEN relevant > 0 THEN coalesce(found, 0) / relevant END AS recall_at_10
+FROM wanted LEFT JOIN found USING (request_id) WHERE request_id IN (SELECT request_id FROM search_requests)"""
+
+SIMILAR_DOCUMENTS_SQL = "WITH" + _CORPUS + "," + _TOKENS + """,
+lengths AS (SELECT doc_id, sqrt(sum(tfidf * tfidf)) AS length FROM tfidf GROUP BY doc_id)
+SELECT o.doc_id, sum(o.tfidf * g.tfidf) / any_value(lo.length) / any_value(lg.length) AS similarity
+FROM tfidf o JOIN tfidf g USING (term) JOIN lengths lo ON lo.doc_id = o.doc_id JOIN lengths lg ON lg.doc_id = g.doc_id
+WHERE g.doc_id = 'all-proceedings.txt' AND o.doc_id <> g.doc_id GROUP BY o.doc_id"""
+
 # Stored index lines: TERM#####DOC<TAB>VALUE, TERM longest, lenient value.
 _SAVED = r"""
 saved AS (

@@ -23,6 +23,7 @@ SCHEMAS = {
     "search_requests": (
         "request_id bigint, submitted_at timestamp, received_at timestamp, client string, terms array<string>"
     ),
+    "relevance_judgments": "request_id bigint, doc_id string, relevant boolean",
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",

@@ -20,7 +20,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from corvid.functions.text import base_name, double_text, lenient_double
+from corvid.functions.text import base_name, double_text, is_hidden_name, lenient_double
 
 TERM_DOC_SEP = "#####"
 LINK_SEP = "*#*#*#"
@@ -38,20 +38,25 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
 
 
 def read_corpus_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """A directory corpus as (doc_id, line): each line tagged with its file's base name.
+    """Text files under ``paths`` as (doc_id, line): each line tagged with its file's base name.
 
-    One row per line keeps large files splittable. Files whose names start
-    with '.' or '_' are skipped by the file source.
+    One row per line keeps large files splittable. Subfolders are read too; files whose
+    names start with '.' or '_' are skipped, and a byte order mark at the start of a file is
+    no text. Files with equal names are one document.
     """
-    raw = spark.read.text(paths).select(F.col("value").alias("line"), F.col("_metadata.file_name").alias("name"))
+    raw = spark.read.option("recursiveFileLookup", "true").text(paths).select(F.col("value").alias("line"), F.col("_metadata.file_name").alias("name"))
     decoded = F.url_decode(F.replace(F.col("name"), F.lit("+"), F.lit("%2B")))
-    return raw.select(base_name(decoded).alias("doc_id"), "line")
+    return raw.select(base_name(decoded).alias("doc_id"), "line").where(~is_hidden_name(F.col("doc_id")))
 
 
 def corpus_file_count(spark: SparkSession, paths: str | list[str]) -> int:
-    """Number of distinct document names under ``paths``, empty files included."""
-    files = spark.read.text(paths).inputFiles()
-    return len({unquote(f.rsplit("/", 1)[-1]) for f in files})
+    """Number of distinct document names under ``paths``, empty files included.
+
+    Spark's readers pass over empty files, so the names come from the listing that Spark
+    keeps of any folder it reads.
+    """
+    files = spark.read.option("recursiveFileLookup", "true").text(paths).inputFiles()
+    return len({name for name in (unquote(f.rsplit("/", 1)[-1]) for f in files) if name[0] not in "._"})
 
 
 def parse_term_scores(lines: DataFrame, keep: list[str] | None = None, value_col: str = "value") -> DataFrame:

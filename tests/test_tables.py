@@ -29,6 +29,9 @@ CASES = [
     (T.match_terms, TS.MATCH_TERMS_SQL, ["term", "doc_id"]),
     (T.corpus_search, TS.CORPUS_SEARCH_SQL, ["doc_id"]),
     (T.batch_search, TS.BATCH_SEARCH_SQL, ["request_id", "doc_id"]),
+    (T.batch_search_by_client, TS.BATCH_SEARCH_BY_CLIENT_SQL, ["client"]),
+    (T.search_quality, TS.SEARCH_QUALITY_SQL, ["request_id"]),
+    (T.similar_documents, TS.SIMILAR_DOCUMENTS_SQL, ["doc_id"]),
     (T.saved_index_parse, TS.SAVED_INDEX_PARSE_SQL, []),
     (T.keyword_search, TS.KEYWORD_SEARCH_SQL, ["doc_id"]),
     (T.saved_index_batch_search, TS.SAVED_INDEX_BATCH_SEARCH_SQL, ["request_id", "doc_id"]),

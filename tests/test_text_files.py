@@ -122,8 +122,7 @@ def test_file_corpus_reader(spark, tmp_path):
     (root / "empty.txt").write_text("", encoding="utf-8")
     (root / "_SUCCESS").write_text("", encoding="utf-8")
     (root / ".hidden").write_text("secret\n", encoding="utf-8")
-    paths = [str(root), str(root / "sub")]
-    docs = X.read_corpus_files(spark, paths)
+    docs = X.read_corpus_files(spark, str(root))
     got = sorted((r.doc_id, r.line) for r in docs.collect())
     assert got == [("a+b.txt", "x"), ("my file.txt", "cat"), ("my file.txt", "cat dog"), ("my file.txt", "fish")]
-    assert X.corpus_file_count(spark, paths) == 3
+    assert X.corpus_file_count(spark, str(root)) == 3
