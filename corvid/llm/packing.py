@@ -35,9 +35,9 @@ PIECE = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_token
 class WordTokenizer:
     """Token ids of texts from those of their words; the tokenizer splits at white space, so each word needs it once."""
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, special_as_text: bool = False) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
         self.known: dict[str, bytes] = {}
 
     def ids(self, texts: list[str]) -> list[np.ndarray]:
@@ -52,9 +52,9 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=1)
-def word_tokenizer(definition: str) -> WordTokenizer:
+def word_tokenizer(definition: str, special_as_text: bool) -> WordTokenizer:
     """One tokenizer for all tasks of a worker, so that words stay known."""
-    return WordTokenizer(definition)
+    return WordTokenizer(definition, special_as_text)
 
 
 def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -96,13 +96,13 @@ def curve_places(vectors: np.ndarray) -> np.ndarray:
     return hilbert_keys((spread * ((1 << BITS) - 1)).astype(np.int64))
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end_token: int, length: int) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, end_token: int, length: int, special_as_text: bool) -> DataFrame:
     """Each document's tokens in pieces of at most ``length``: (PIECE columns, place)."""
     with open(tokenizer, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_tokenizer(definition.value)
+        words = word_tokenizer(definition.value, special_as_text)
         for part in (x for batch in batches for x in slices(batch)):
             vectors, rows = np.zeros((part.num_rows, HASHED)), []
             texts = [text or "" for text in part.column("text").to_pylist()]
@@ -142,7 +142,7 @@ class Sequences:
         return sequence, self.length - left
 
 
-def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_token: int = 2, length: int = 4096) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_token: int = 2, length: int = 4096, special_as_text: bool = False) -> DataFrame:
     """Place all tokens of ``docs`` (doc_id, text) in sequences of at most ``length`` tokens.
 
     ``tokenizer``: path of a tokenizers JSON file that splits at white space; by default
@@ -150,10 +150,11 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, end_token: int
     token ids and ``end_token``; null and empty texts have that one only. Returns a row
     for each piece: doc_id, start (tokens of the document before it), length, ids_crc32
     (of the ids as little-endian unsigned 32-bit numbers), doc_tokens, sequence_id and
-    offset. Only documents longer than a sequence are cut. Offsets have no gaps.
+    offset. Only documents longer than a sequence are cut. Offsets have no gaps. The names of
+    special tokens in a text become these tokens, or plain text with ``special_as_text``.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = stored(token_pieces(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), path, end_token, length), "token-pieces")
+    pieces = stored(token_pieces(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")), path, end_token, length, special_as_text), "token-pieces")
     order = ["place", "doc_id", "start", "ids_crc32"]
     along = pieces.repartitionByRange(max(1, pieces.count() // PARTITION_PIECES), *order).sortWithinPartitions(*order)
 

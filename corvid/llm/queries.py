@@ -22,7 +22,7 @@ from corvid.sources.tables import read_table
 
 #: Longest fit first: these rules judge their hosts and all subdomains.
 URL_RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block")]
-#: Parts of host names that put a host on the block list.
+#: Words of host names that put a host on the block list if no list is given.
 UNWANTED_HOSTS = ["casino", "bets", "pills", "adult", "spam", "ads-track"]
 
 
@@ -39,10 +39,14 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out(5).alias("held_out"), "lang_pred", "score", "source")
 
 
-def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether each page's url is allowed: the longest fitting rule decides, else the block list of hosts."""
+def page_verdicts(spark: SparkSession, tables_dir: str, blocked_hosts: DataFrame | None = None) -> DataFrame:
+    """Whether each page's url is allowed: the longest fitting rule decides, else the block list of hosts.
+
+    ``blocked_hosts``: a table of (host), such as a published list read from a file.
+    """
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, URL_RULES, hosts_with_terms(pages, UNWANTED_HOSTS)).select("page_id", "host", "path", "rule", "verdict")
+    blocked = hosts_with_terms(pages, UNWANTED_HOSTS) if blocked_hosts is None else blocked_hosts
+    return judge_urls(pages, URL_RULES, blocked).select("page_id", "host", "path", "rule", "verdict")
 
 
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

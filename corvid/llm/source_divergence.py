@@ -22,7 +22,7 @@ from corvid.operators.text import top_k_per_group
 #: Shares are whole numbers of parts in a billion, so that sums are exact in any order.
 SCALE = 1_000_000_000
 #: Shares (words times sources) that one task compares.
-SHARES_TOGETHER = 1 << 21
+SHARES_TOGETHER = 1 << 16
 
 #: Lower-case letters and all bytes of characters beyond ASCII stay; other bytes become 0.
 _LETTERS = np.zeros(256, dtype=np.uint8)

@@ -103,10 +103,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_epoc
     in any partitioning; equal rows are taken alike. A null source is a source of its own,
     and texts without words are taken with the whole epochs only.
     """
-    own = [F.col(c) for c in docs.columns if c not in ("size", "source_size", "target", "repeats", "draw")]
-    sized = docs.select(*own, word_count(F.col("text")).alias("size"), F.xxhash64(F.lit(seed), F.col("doc_id"), "text").alias("draw"))
+    kept = [c for c in docs.columns if c not in ("size", "source_size", "target", "repeats")]
+    # All columns of the documents travel in one, so that their names meet no others.
+    document = F.struct(*(F.col(c) for c in kept)).alias("document")
+    sized = docs.select(document, "source", word_count(F.col("text")).alias("size"), F.xxhash64(F.lit(seed), F.col("doc_id"), "text").alias("draw"))
     plan = mixing_plan(stored(sized.select("source", "size", "draw"), "mixing-sizes"), weights, most_epochs)
     plan = stored(plan.withColumnRenamed("source", "of"), "mixing-plan")
     picked = F.when(F.col("size") > F.col("large"), F.array_contains("drawn", F.col("draw"))).otherwise((F.col("size") > 0) & (F.col("draw") <= F.coalesce("cut", F.lit(-(1 << 63)))))
     joined = sized.join(F.broadcast(plan) if plan.count() <= 1 << 16 else plan, F.col("source").eqNullSafe(F.col("of")))
-    return joined.select(*own, "size", "source_size", "target", (F.col("whole") + picked.cast("bigint")).alias("repeats"))
+    return joined.select("document.*", "size", "source_size", "target", (F.col("whole") + picked.cast("bigint")).alias("repeats"))

@@ -24,6 +24,8 @@ BITS_PER_KEY = 12
 PROBES = 6
 #: The largest filter that is sent to executors, in bits (64 MB); it holds about 45 million listed keys.
 MOST_BITS = 1 << 29
+#: Each filter leaves about one key in 300 in doubt, so a tenth of these levels serves any corpus.
+MOST_LEVELS = 64
 
 
 def url_host(url: Column) -> Column:
@@ -46,13 +48,14 @@ def keys_of(host: str, path: str, lengths: Sequence[int]) -> list[str]:
 
 
 def key_hashes(keys: Sequence[str]) -> np.ndarray:
-    return np.frombuffer(b"".join(hashlib.blake2b(k.encode(), digest_size=8).digest() for k in keys), np.uint64)
+    """128 bits of each key as a row of two numbers, so that no two of a corpus's keys share them."""
+    return np.frombuffer(b"".join(hashlib.blake2b(k.encode(), digest_size=16).digest() for k in keys), np.uint64).reshape(-1, 2)
 
 
 def bit_places(hashes: np.ndarray, level: int, bits: int) -> np.ndarray:
     """The PROBES bits of each key in the filter of a level, as rows."""
     steps = np.arange(1, PROBES + 1, dtype=np.uint64)[:, None] + np.uint64(64 * level)
-    return mix(hashes[None, :] + steps * np.uint64(0x9E3779B97F4A7C15)) % np.uint64(bits)
+    return mix(mix(hashes[None, :, 0] + steps * np.uint64(0x9E3779B97F4A7C15)) ^ hashes[None, :, 1]) % np.uint64(bits)
 
 
 @dataclass
@@ -106,6 +109,8 @@ def build_cascade(universe: DataFrame, listed: DataFrame) -> FilterCascade:
         count = keys.count()
         if not count:
             return cascade
+        if level >= MOST_LEVELS:
+            raise RuntimeError(f"{count} keys are still in doubt after {level} filters; listed and other keys must share their hashes")
         cascade.levels.append(_filter_of(keys, level, count))
         shared = keys.sparkSession.sparkContext.broadcast(cascade.levels[-1])
 
@@ -154,7 +159,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]], blocked_hosts
 
 
 def hosts_with_terms(pages: DataFrame, terms: Sequence[str]) -> DataFrame:
-    """The pages' hosts from the label on that contains one of ``terms`` (regular expressions): (host)."""
+    """The pages' hosts from the label on that has one of ``terms`` (regular expressions) as a whole word between hyphens: (host)."""
     hosts = pages.select(url_host(F.col("url")).alias("name")).distinct()
     labels = hosts.select("name", F.posexplode(F.split("name", "[.]")).alias("place", "label"))
-    return labels.where(F.col("label").rlike("|".join(terms))).selectExpr("array_join(slice(split(name, '[.]'), place + 1, 1000), '.') host").distinct()
+    return labels.where(F.col("label").rlike(f"(^|-)({'|'.join(terms)})(-|$)")).selectExpr("array_join(slice(split(name, '[.]'), place + 1, 1000), '.') host").distinct()

@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from corvid.llm.packing import hilbert_keys, pack_documents
@@ -21,16 +22,17 @@ def test_neighbours_on_the_curve_are_neighbours_in_space():
         assert (np.abs(np.diff(points[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
 
 
-def test_all_tokens_once_without_gaps(spark):
+@pytest.mark.parametrize("special_as_text", [False, True])
+def test_all_tokens_once_without_gaps(spark, special_as_text):
     rng = random.Random(4)
     words = ["The", "don't", "Éa", "x1y2", "naïve", "日本語", "a b", "é", "***", "ΟΔΟΣ", "<|endoftext|>", "\x1cq", "\U0001f600", "I'M"]
     rows = [(i, "".join(rng.choice(words) + rng.choice([" ", "\n", "  ", "\t", "\r\n"]) for _ in range(int(rng.lognormvariate(5, 1.3))))) for i in range(500)]
     rows += [(900, None), (901, ""), (None, "no id"), (3, "id again"), (902, "word " * 9000)]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id bigint, text string, start int").repartition(4)
-    pieces = pack_documents(docs).toPandas()
+    pieces = pack_documents(docs, special_as_text=special_as_text).toPandas()
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    tokenizer.encode_special_tokens = True
+    tokenizer.encode_special_tokens = special_as_text
     want = []
     for doc_id, text in rows:
         ids = np.array(tokenizer.encode(text or "", add_special_tokens=False).ids + [2], "<u4")

@@ -55,3 +55,11 @@ def test_odd_tables(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).collect() == []
     rows = [(None, None, None, None, None)] * 2 + [(1, "one two", None, None, None)] * 2
     assert len(mix_sources(spark.createDataFrame(rows, SCHEMA)).collect()) == 4
+
+
+def test_other_columns_may_have_any_name(spark):
+    names = ["cut", "whole", "large", "of", "drawn", "draw", "document", "row"]
+    docs = spark.createDataFrame([(i, "a b c", "s", *range(8)) for i in range(30)], "doc_id bigint, text string, source string, " + ", ".join(f"`{n}` int" for n in names))
+    result = mix_sources(docs)
+    assert result.columns == [*docs.columns, "size", "source_size", "target", "repeats"]
+    assert {tuple(r[n] for n in names) for r in result.collect()} == {tuple(range(8))}

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pytest
+
+from corvid.llm import url_filter
 from corvid.llm.url_filter import build_cascade, hosts_with_terms, judge_urls, key_hashes
 
 RULES = [("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block")]
@@ -24,6 +28,7 @@ CASES = [
     ("http://badexample.org/es/1", "badexample.org", "/es/1", "org/", "allow"),
     ("http://m.free-bets.example.net/", "m.free-bets.example.net", "/", None, "block"),
     ("http://free-bets.example.org/x", "free-bets.example.org", "/x", "org/", "allow"),
+    ("http://alphabets.example.net/", "alphabets.example.net", "/", None, "allow"),
     ("no address", "", "", None, "allow"),
     (None, "", "", None, "allow"),
     ("http://É.net/ü", "É.net", "/ü", None, "allow"),
@@ -37,6 +42,14 @@ def test_rules_and_block_list(spark):
     assert [tuple(r)[1:] for r in result] == CASES
 
 
+def test_keys_that_share_their_hashes_end_with_an_error(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "MOST_LEVELS", 2)
+    monkeypatch.setattr(url_filter, "key_hashes", lambda keys: np.ones((len(keys), 2), np.uint64))
+    keys = spark.createDataFrame([("a.example/",), ("b.example/",)], "key string")
+    with pytest.raises(RuntimeError, match="in doubt"):
+        build_cascade(keys, keys.where("key < 'b'"))
+
+
 def test_no_pages(spark):
     pages = spark.createDataFrame([], "page_id bigint, url string")
     assert judge_urls(pages, RULES, hosts_with_terms(pages, ["bets"])).collect() == []
