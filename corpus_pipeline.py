@@ -35,7 +35,9 @@ def one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     row = F.monotonically_increasing_id().alias("doc_id")
     numbered = stored(docs.select(row, F.struct(*docs.columns).alias("document")), "numbered-documents")
     classes = similar_documents(numbered.select("doc_id", "document.text"))
-    return numbered.join(classes.where("doc_id = component_id"), "doc_id", "left_semi").select("document.*")
+    # Stored, the numbers have a known size, and texts are not shuffled to meet a small table.
+    first = stored(classes.where("doc_id = component_id").select("doc_id"), "kept-documents")
+    return numbered.join(first, "doc_id", "left_semi").select("document.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
