@@ -5,7 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 
-from corvid.llm.repeated_passages import remove_repeated_passages
+import numpy as np
+import pytest
+
+from corvid.llm import repeated_passages
+from corvid.llm.repeated_passages import remove_repeated_passages, repeated_windows
 
 
 def by_search(rows, window=100):
@@ -24,7 +28,10 @@ def by_search(rows, window=100):
     return out
 
 
-def test_same_bytes_as_by_search(spark):
+@pytest.mark.parametrize("crowd", [repeated_passages.CROWD, 2])
+def test_same_bytes_as_by_search(spark, monkeypatch, crowd):
+    """Also if windows of common digits travel one by one."""
+    monkeypatch.setattr(repeated_passages, "CROWD", crowd)
     rng = random.Random(2)
     letters = "abcdefgh é\n"
     draw = lambda n: "".join(rng.choices(letters, k=n))
@@ -51,3 +58,16 @@ def test_odd_tables(spark):
     rows = [(4, text), (4, text), (None, text), (5, text + "!"), (6, None)]
     result = sorted((str(r.doc_id), r.n_removed) for r in remove_repeated_passages(spark.createDataFrame(rows, schema)).collect())
     assert result == [("4", 0), ("4", 0), ("5", 150), ("6", 0), ("None", 150)]
+
+
+def test_windows_that_share_a_hash_are_told_apart():
+    bodies = np.random.default_rng(3).integers(97, 99, (60, 16)).astype(np.uint8)
+    counts = np.random.default_rng(4).integers(1, 9, 60)
+    for keys_of in (lambda x: x, lambda x: x & np.uint64(3), lambda x: x * np.uint64(0)):
+        rows, starts, again = repeated_windows(bodies, counts, 8, keys_of)
+        seen, want = set(), []
+        for row, start in zip(rows, starts):
+            text = bodies[row, start : start + 8].tobytes()
+            want.append(text in seen)
+            seen.add(text)
+        assert again.tolist() == want and any(want) and not all(want)
