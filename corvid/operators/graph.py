@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from corvid.functions.markup import page_links, page_title
+from corvid.functions.markup import any_first_case, meant_title, page_links, page_title
 from corvid.session import checkpoint_dir, work_dir
 from corvid.sources.text_files import rank_state_lines
 
@@ -117,6 +117,26 @@ def dangling_links(graph: DataFrame) -> DataFrame:
     )
 
 
+def link_repairs(graph: DataFrame) -> DataFrame:
+    """(target, page, link_count) for link texts that are no page title: the page each one means, or null.
+
+    A link means the page with its cleaned text as title, the case of the first character
+    aside; a page that is equal in case too goes first, then the first in byte order.
+    """
+    broken = dangling_links(graph).select("target", "link_count", meant_title(F.col("target")).alias("meant"))
+    titles = graph.select("title", any_first_case(F.col("title")).alias("key"))
+    found = broken.withColumn("key", any_first_case(F.col("meant"))).join(titles, "key", "left")
+    best = F.min(F.when(F.col("title").isNotNull(), F.struct(F.col("title") != F.col("meant"), "title")))
+    return found.groupBy("target", "link_count").agg(best["title"].alias("page")).select("target", "page", "link_count")
+
+
+def repaired_graph(graph: DataFrame, repairs: DataFrame) -> DataFrame:
+    """(title, links) with the pages that ``repairs`` (target, page) found in place of broken links."""
+    links = graph.select("title", F.explode_outer("links").alias("target"))
+    mended = links.join(repairs.where("page is not null").select("target", "page"), "target", "left")
+    return mended.groupBy("title").agg(F.sort_array(F.collect_list(F.coalesce("page", "target"))).alias("links"))
+
+
 # ---------------------------------------------------------------- iteration
 
 @dataclass

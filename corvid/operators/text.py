@@ -235,6 +235,47 @@ def batch_search(index: DataFrame, requests: DataFrame, weight_col: str = "tfidf
     return scores.join(named, "set_id").select("request_id", "doc_id", "score")
 
 
+def request_phrases(requests: DataFrame) -> DataFrame:
+    """(request_id, phrases): each request once, with its distinct phrases in order; a phrase is a term's array of tokens.
+
+    Terms without tokens are dropped, and requests of which nothing is left.
+    """
+    phrases = F.filter(F.transform("terms", tokens), lambda p: F.size(p) > 0)
+    return requests.select("request_id", F.array_sort(F.array_distinct(phrases)).alias("terms")).distinct().where(F.size("terms") > 0)
+
+
+def phrase_counts(docs: DataFrame, phrases: DataFrame, text_col: str = "line") -> DataFrame:
+    """(term, doc_id, hits): how often each phrase of ``phrases`` (term, distinct) stands in the lines of each document.
+
+    Lines are read once. At each place, runs of tokens are formed only of the lengths that
+    phrases starting with its token have; a place where none starts is dropped before that.
+    """
+    starts = phrases.groupBy(F.col("term")[0].alias("first")).agg(F.collect_set(F.size("term")).alias("lengths"))
+    words = docs.select("doc_id", tokens(F.col(text_col)).alias("words"))
+    few = small_side(phrases.select(F.array_join("term", " ").alias("text")), "text")
+    known = F.broadcast if few else lambda df: df
+    # The longest phrase bounds what a place takes along of its line.
+    longest = phrases.agg(F.max(F.size("term"))).first()[0] or 1
+    places = words.select("doc_id", F.explode(F.transform("words", lambda _, i: F.slice("words", i + 1, F.lit(longest)))).alias("next"))
+    started = places.withColumn("first", F.col("next")[0]).join(known(starts), "first")
+    runs = started.select("doc_id", F.explode(F.transform(F.filter("lengths", lambda n: n <= F.size("next")), lambda n: F.slice("next", 1, n))).alias("term"))
+    return runs.join(known(phrases), "term", "left_semi").groupBy("term", "doc_id").agg(F.count("*").alias("hits"))
+
+
+def phrase_search(docs: DataFrame, requests: DataFrame) -> DataFrame:
+    """(request_id, doc_id, hits) of the documents that hold every phrase of a request; hits are summed over its phrases.
+
+    Equal requests are answered once.
+    """
+    checkpoint_dir(requests.sparkSession)
+    asked = request_phrases(requests)
+    asked = asked.join(asked.groupBy("terms").agg(F.min("request_id").alias("set_id")), "terms").checkpoint()
+    wanted = asked.where("request_id = set_id").select("set_id", F.size("terms").alias("size"), F.explode("terms").alias("term"))
+    counts = phrase_counts(docs, wanted.select("term").distinct().checkpoint())
+    held = counts.join(wanted, "term").groupBy("set_id", "size", "doc_id").agg(F.count("*").alias("found"), F.sum("hits").alias("hits"))
+    return held.where("found = size").join(asked, "set_id").select("request_id", "doc_id", "hits")
+
+
 def similar_documents(index: DataFrame, doc_id: str, weight_col: str = "tfidf") -> DataFrame:
     """(doc_id, similarity): how much each other document's weights are like those of ``doc_id``, from 0 to 1.
 

@@ -13,8 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corvid.functions.markup import page_title
+from corvid.functions.markup import page_title, without_tags
 from corvid.operators import graph as G
+from corvid.operators import text as T
 from corvid.operators.text import number_by
 from corvid.session import checkpoint_dir, work_dir
 from corvid.sources.tables import read_table, spread
@@ -29,6 +30,8 @@ from corvid.sources.text_files import (
 )
 
 ROUNDS = 10
+# Query terms used when a search of the wiki is given none.
+DEFAULT_WIKI_TERMS = ["Portal", "Category", "List"]
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -102,6 +105,20 @@ def dangling_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.dangling_links(link_graph(spark, tables_dir))
 
 
+def link_repair(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """(target, page, link_count): the page that each broken link means, null if there is none.
+
+    Stores them as ``<out_dir>/repairs`` and the link graph with these pages in place of the
+    broken links as ``<out_dir>/graph`` (title, links).
+    """
+    out = _out(spark, out_dir, "link_repair")
+    graph = stored_graph(wiki_pages(spark, tables_dir))
+    G.link_repairs(graph).write.mode("errorifexists").parquet(os.path.join(out, "repairs"))
+    repairs = spark.read.parquet(os.path.join(out, "repairs"))
+    G.repaired_graph(graph, repairs).write.mode("errorifexists").parquet(os.path.join(out, "graph"))
+    return repairs
+
+
 def html_page_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(page_id, title) of shared web pages, with the dump's title rule."""
     pages = read_table(spark, tables_dir, "pages").where(F.col("html").isNotNull())
@@ -214,6 +231,38 @@ def approx_pagerank(spark: SparkSession, tables_dir: str, rounds: int = ROUNDS,
         prepared.release()
 
 
+def rank_changes(spark: SparkSession, tables_dir: str, dump: str | None = None) -> DataFrame:
+    """(title, rank_before, rank_now, growth): page ranks with and without the rows of ``dump``, by default the last one.
+
+    Both rankings cover the dumps before it as well. New pages have neither an earlier rank nor growth.
+    """
+    pages = read_table(spark, tables_dir, "wiki_pages").select("dump", "line")
+    dump = pages.agg(F.max("dump")).first()[0] if dump is None else dump
+
+    def ranks(rows: DataFrame, name: str) -> DataFrame:
+        rows = spread(rows)
+        return run_pagerank(stored_graph(rows), G.page_count_value(rows))[0].select("title", F.col("rank").alias(name))
+
+    before = ranks(pages.where(F.col("dump") < F.lit(dump)), "rank_before")
+    now = ranks(pages.where(F.col("dump") <= F.lit(dump)), "rank_now")
+    both = now.join(before, "title", "left")
+    return both.select("title", "rank_before", "rank_now", (F.col("rank_now") / F.col("rank_before")).alias("growth"))
+
+
+def wiki_search(spark: SparkSession, tables_dir: str, terms: list[str] | None = None) -> DataFrame:
+    """(title, score, rank) of the wiki pages that hold any of ``terms``: their TF-IDF score and their PageRank.
+
+    A page's text is that of all lines with its title, without tags. Only the terms asked for are counted.
+    """
+    pages = wiki_pages(spark, tables_dir)
+    graph = stored_graph(pages)
+    texts = G.page_titles(pages, ["line"]).select(F.col("title").alias("doc_id"), without_tags(F.col("line")).alias("line"))
+    counts = T.match_terms(T.doc_word_count(texts), DEFAULT_WIKI_TERMS if terms is None else terms)
+    scores = T.sum_weights(T.weight_terms(counts, graph.count(), store=False))
+    ranks, _ = run_pagerank(graph, G.page_count_value(pages))
+    return scores.withColumnRenamed("doc_id", "title").join(ranks, "title").select("title", "score", "rank")
+
+
 # ---------------------------------------------------------------- stored states
 
 def stored_states(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -129,3 +129,38 @@ PAGERANK_RESUME_SQL = _resume_sql(4)
 RANK_STATE_ROUND_TRIP_SQL = "WITH" + _PARSED + "\nSELECT title, 1.0 / n.n AS rank, links FROM graph CROSS JOIN n"
 
 LINK_GRAPH_WITH_DEGREE_SQL = "WITH" + _PARSED + "\nSELECT title, links, CAST(len(links) AS BIGINT) AS out_degree FROM graph"
+
+
+LINK_REPAIR_SQL = "WITH" + _PARSED + r"""
+, broken AS (
+  SELECT dst AS target, count(*) AS link_count,
+         trim(regexp_replace(string_split(string_split(dst, '|')[1], '#')[1], '[ \t_]+', ' ', 'g'), ' []') AS meant
+  FROM edges WHERE dst NOT IN (SELECT title FROM graph) GROUP BY dst
+)
+SELECT target, coalesce(min(title) FILTER (title = meant), min(title)) AS page, link_count
+FROM broken LEFT JOIN graph ON lower(title[1]) = lower(meant[1]) AND title[2:] = meant[2:]
+GROUP BY target, link_count"""
+
+
+def _ranks_of_dumps(which: str) -> str:
+    """The ten-round ranks of the dumps up to the last one, or before it."""
+    rows = f"FROM (SELECT * FROM wiki_pages WHERE dump {which} (SELECT max(dump) FROM wiki_pages))"
+    return "WITH" + _PARSED.replace("FROM wiki_pages", rows) + _START + _rounds("r0", 10) + " SELECT title, rank FROM r10"
+
+
+RANK_CHANGES_SQL = f"""
+SELECT title, b.rank AS rank_before, n.rank AS rank_now, n.rank / b.rank AS growth
+FROM ({_ranks_of_dumps("<=")}) n LEFT JOIN ({_ranks_of_dumps("<")}) b USING (title)"""
+
+WIKI_SEARCH_SQL = "WITH" + _PARSED + _START + _rounds("r0", 10) + r""",
+words AS (
+  SELECT title, unnest(string_split_regex(
+           regexp_replace(regexp_replace(line, '<[^>]*>', chr(10), 'g'),
+                          '[ \t\x0B\f]*([\p{L}\p{Nd}_][\p{L}\p{Nd}\p{Mn}_]*)[ \t\x0B\f]*', chr(10) || '\1' || chr(10), 'g'),
+           '[' || chr(13) || chr(10) || ']')) AS term
+  FROM parsed WHERE title <> ''
+),
+counts AS (SELECT title, term, count(*) AS cnt FROM words WHERE term IN ('Portal', 'Category', 'List') GROUP BY ALL),
+dfs AS (SELECT term, count(*) AS df FROM counts GROUP BY term)
+SELECT title, sum((1 + log10(cnt)) * log10(1 + (SELECT count(*) FROM graph) // df)) AS score, any_value(rank) AS rank
+FROM counts JOIN dfs USING (term) JOIN r10 USING (title) GROUP BY title"""

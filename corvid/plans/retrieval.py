@@ -179,6 +179,11 @@ def batch_search_top10(spark: SparkSession, tables_dir: str, k: int = 10, out_di
     return best_documents(spark.read.parquet(path), requests, k)
 
 
+def phrase_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(request_id, doc_id, hits): for every logged request, the documents that hold all its terms, words of a term side by side."""
+    return T.phrase_search(read_corpus(spark, tables_dir), read_table(spark, tables_dir, "search_requests"))
+
+
 def batch_search_by_client(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(client, requests, mean_matches): who sends requests, and how many documents they match on average."""
     requests = read_table(spark, tables_dir, "search_requests")

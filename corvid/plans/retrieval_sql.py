@@ -103,6 +103,22 @@ SELECT request_id, doc_id, score, CAST(position AS INTEGER) AS position FROM (
   FROM scores)
 WHERE position <= 10"""
 
+PHRASE_SEARCH_SQL = "WITH" + _CORPUS + "," + _TOKENS + "," + _REQUESTS + r""",
+asked AS (
+  SELECT DISTINCT request_id, list_filter(string_split_regex(
+           regexp_replace(term, '[ \t\x0B\f]*([\p{L}\p{Nd}_][\p{L}\p{Nd}\p{Mn}_]*)[ \t\x0B\f]*', chr(10) || '\1' || chr(10), 'g'),
+           '[' || chr(13) || chr(10) || ']'), lambda x: x <> '') AS phrase
+  FROM requests WHERE len(phrase) > 0
+),
+sizes AS (SELECT request_id, count(*) AS size FROM asked GROUP BY request_id),
+hits AS (
+  SELECT phrase, k.doc_id, count(*) AS hits
+  FROM tokens k JOIN (SELECT DISTINCT phrase FROM asked) ON k.term = phrase[1] JOIN toks l USING (file_id, line_no)
+  WHERE l.t[ordinal : ordinal + len(phrase) - 1] = phrase GROUP BY phrase, k.doc_id
+)
+SELECT request_id, doc_id, CAST(sum(hits) AS BIGINT) AS hits FROM asked JOIN hits USING (phrase) JOIN sizes USING (request_id)
+GROUP BY request_id, doc_id, size HAVING count(*) = size"""
+
 BATCH_SEARCH_BY_CLIENT_SQL = "WITH" + _CORPUS + "," + _TOKENS + "," + _REQUESTS + """,
 matches AS (SELECT r.request_id, count(DISTINCT t.doc_id) AS n FROM requests r JOIN counts t USING (term) GROUP BY r.request_id)
 SELECT client, count(*) AS requests, sum(coalesce(n, 0)) / count(*) AS mean_matches

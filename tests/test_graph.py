@@ -162,3 +162,16 @@ def test_settled_ranks_take_little_work_for_a_small_change(spark):
     again, _ = G.pass_on_changes(prepared, settled, 1e-7, 1000, on_round=lambda changes: sent.append(changes.count()))
     assert max(abs(r.rank / exact[r.title] - 1) for r in again.collect()) < 6.7e-7
     assert sent[0] < 12 and sum(sent) < 20 * 400
+
+
+def test_links_are_repaired(spark):
+    """Labels, sections, stray spaces and brackets, and the case of the first character alone."""
+    links = ["old town|here", "Old_town#History", "[Old town", " Old \t town ", "Old Town", "ßx", "#top", "iris|a|b"]
+    rows = [("Old town", links + ["Iris"]), ("Iris", ["Old town|x", "old town|here"]), ("iris", []), ("SSx", [])]
+    graph = spark.createDataFrame(rows, "title string, links array<string>")
+    repairs = {r.target: (r.page, r.link_count) for r in G.link_repairs(graph).collect()}
+    want = {link: ("Old town", 1) for link in links[:4]} | {link: (None, 1) for link in links[4:7]}
+    assert repairs == want | {"old town|here": ("Old town", 2), "Old town|x": ("Old town", 1), "iris|a|b": ("iris", 1)}
+    mended = {r.title: r.links for r in G.repaired_graph(graph, G.link_repairs(graph)).collect()}
+    assert mended["Old town"] == sorted(["Old town"] * 4 + ["Old Town", "ßx", "#top", "iris", "Iris"])
+    assert mended["Iris"] == ["Old town"] * 2 and mended["iris"] == []

@@ -144,3 +144,12 @@ def test_approx_document_frequency_exact_for_small_df(docs):
     got = {r.term: r.df_estimate for r in T.approx_document_frequency(pairs).collect()}
     exact = {r.term: r.df for r in T.document_frequency(T.doc_word_count(docs, "text")).collect()}
     assert got == exact
+
+
+def test_phrases_stand_side_by_side_in_one_line(spark):
+    docs = spark.createDataFrame([("x", "a a a, b"), ("x", "c"), ("y", "a  b c"), ("z", "a"), ("z", "b c")], "doc_id string, line string")
+    asked = [(1, ["a a"]), (2, [" a", "c"]), (3, ["a b"]), (3, ["a b"]), (4, ["b c", "a"]), (5, ["", "\n"]), (6, ["A"]), (7, ["c", "a ", "a"]), (8, ["a, b"]), (9, [])]
+    requests = spark.createDataFrame(asked, "request_id bigint, terms array<string>")
+    found = sorted((r.request_id, r.doc_id, r.hits) for r in T.phrase_search(docs, requests).collect())
+    both = [("x", 4), ("y", 2), ("z", 2)]
+    assert found == [(1, "x", 2), *((2, *b) for b in both), (3, "y", 1), (4, "y", 2), (4, "z", 2), *((7, *b) for b in both), (8, "x", 1)]

@@ -29,6 +29,7 @@ CASES = [
     (T.match_terms, TS.MATCH_TERMS_SQL, ["term", "doc_id"]),
     (T.corpus_search, TS.CORPUS_SEARCH_SQL, ["doc_id"]),
     (T.batch_search, TS.BATCH_SEARCH_SQL, ["request_id", "doc_id"]),
+    (T.phrase_search, TS.PHRASE_SEARCH_SQL, ["request_id", "doc_id"]),
     (T.batch_search_by_client, TS.BATCH_SEARCH_BY_CLIENT_SQL, ["client"]),
     (T.search_quality, TS.SEARCH_QUALITY_SQL, ["request_id"]),
     (T.similar_documents, TS.SIMILAR_DOCUMENTS_SQL, ["doc_id"]),
@@ -51,6 +52,9 @@ CASES = [
     (L.pagerank, LS.PAGERANK_SQL, ["title"]),
     (L.pagerank_iterations, LS.PAGERANK_ITERATIONS_SQL, ["round", "title"]),
     (L.dangling_links, LS.DANGLING_LINKS_SQL, ["target"]),
+    (L.link_repair, LS.LINK_REPAIR_SQL, ["target"]),
+    (L.rank_changes, LS.RANK_CHANGES_SQL, ["title"]),
+    (L.wiki_search, LS.WIKI_SEARCH_SQL, ["title"]),
     (L.html_page_titles, LS.HTML_PAGE_TITLES_SQL, ["page_id"]),
     (L.rank_state_parse, LS.RANK_STATE_PARSE_SQL, []),
     (L.sort_ranks, LS.SORT_RANKS_SQL, ["title"]),
