@@ -28,6 +28,8 @@ SMALL_GROUP = 24
 #: Members of a large group, or of a family of near copies, that one task compares with as many others.
 MOST_TOGETHER = 2048
 BROADCAST_ROWS = 1 << 20
+#: Text that a task works on at a time.
+SLICE_BYTES = 1 << 19
 
 
 def size_bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +82,7 @@ def set_id(tokens: np.ndarray) -> int:
 def _sketch(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
     edges, blocks = size_bands(percent, 1 << 40)
     seen: set[int] = set()
-    for part in (x for batch in batches for x in slices(batch)):
+    for part in (x for batch in batches for x in slices(batch, most_bytes=SLICE_BYTES)):
         words, ends = word_hashes(part.column("text"))
         rows = []
         for begin, end in zip(ends[:-1], ends[1:]):
@@ -180,7 +182,7 @@ def similar_sets(rows: pa.Table, percent: int) -> Callable[[int, np.ndarray], np
 
 
 def _token_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for part in (x for batch in batches for x in slices(batch)):
+    for part in (x for batch in batches for x in slices(batch, most_bytes=SLICE_BYTES)):
         words, ends = word_hashes(part.column("text"))
         sets = [np.unique(shingles(words[a:b], size)) for a, b in zip(ends[:-1], ends[1:])]
         right = np.array([len(t) > 0 and set_id(t) == want for t, want in zip(sets, part.column("member").to_pylist())], dtype=bool)
