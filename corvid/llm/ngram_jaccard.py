@@ -23,7 +23,8 @@ from corvid.llm.components import connected_components, links_within, numbered_p
 from corvid.llm.storage import stored
 from corvid.llm.words import mix, shingles, slices, word_hashes
 
-SKETCH_BITS = 2048
+#: Bits of a sketch: the first power of two that is not below the set's size, within these limits.
+SKETCH_BITS, MOST_SKETCH_BITS = 1 << 11, 1 << 17
 SMALL_GROUP = 24
 #: Members of a large group, or of a family of near copies, that one task compares with as many others.
 MOST_TOGETHER = 2048
@@ -70,8 +71,13 @@ def block_keys(tokens: np.ndarray, band: int, blocks: int, largest: int, percent
 
 
 def parity_sketch(tokens: np.ndarray) -> bytes:
-    """SKETCH_BITS bits, each flipped once for every shingle that its hash sends there."""
-    return np.packbits(np.bincount((tokens & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes()
+    """A number of bits that grows with the set, each flipped once for every shingle that its hash sends there.
+
+    In a sketch much smaller than its set about half of the bits are set whatever it holds,
+    so all long texts would look alike.
+    """
+    bits = min(max(SKETCH_BITS, 1 << (len(tokens) - 1).bit_length()), MOST_SKETCH_BITS)
+    return np.packbits(np.bincount((tokens & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1).tobytes()
 
 
 def set_id(tokens: np.ndarray) -> int:
@@ -143,16 +149,33 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, sets = keys[done:], sets[done:]
 
 
-def _sketch_matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
+def _sketches_by_length(column: pa.Array) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For each length of sketches, in 64-bit words: the rows that have it, and their sketches."""
+    sketches = column.to_pylist()
+    words = np.array([len(s) // 8 for s in sketches], dtype=np.int64)
+    rows = {int(n): np.flatnonzero(words == n) for n in np.unique(words)}
+    return {n: (at, np.frombuffer(b"".join(sketches[i] for i in at), np.uint64).reshape(len(at), n)) for n, at in rows.items()}
+
+
+def bits_apart(one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """In how many bits the sketches of two tables differ, row by row; the longer ones are first folded to the others' length."""
+    words = min(one.shape[1], other.shape[1])
+    one, other = (np.bitwise_xor.reduce(s.reshape(len(s), s.shape[1] // words, words), axis=1) if s.shape[1] > words else s for s in (one, other))
+    return np.bitwise_count(one ^ other).sum(axis=1)
 
 
 def near_sketches(rows: pa.Table, percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
     """A test of which rows' sketches differ from row i's in no more bits than similar sets may."""
-    sketches, sizes = _sketch_matrix(rows.column("sketch")), rows.column("n_shingles").to_numpy()
+    sizes, sketches = rows.column("n_shingles").to_numpy(), _sketches_by_length(rows.column("sketch"))
+    length, place = np.zeros(len(sizes), np.int64), np.zeros(len(sizes), np.int64)
+    for words, (at, _) in sketches.items():
+        length[at], place[at] = words, np.arange(len(at))
 
     def near(i: int, others: np.ndarray) -> np.ndarray:
-        apart = np.bitwise_count(sketches[others] ^ sketches[i]).sum(axis=1)
+        own, apart = sketches[length[i]][1][place[i]][None], np.zeros(len(others), np.int64)
+        for words, (_, table) in sketches.items():
+            at = np.flatnonzero(length[others] == words)
+            apart[at] = bits_apart(table[place[others[at]]], own)
         return apart <= most_apart(sizes[others], sizes[i], percent)
 
     return near
@@ -193,10 +216,12 @@ def _token_sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Rec
 
 def _near_pairs(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        one, other = (_sketch_matrix(batch.column(c)) for c in ("s_a", "s_b"))
+        apart = np.zeros(len(batch), np.int64)
+        for at, one in _sketches_by_length(batch.column("s_a")).values():
+            for within, other in _sketches_by_length(batch.column("s_b").take(pa.array(at))).values():
+                apart[at[within]] = bits_apart(one[within], other)
         allowed = most_apart(batch.column("n_a").to_numpy(), batch.column("n_b").to_numpy(), percent)
-        near = pa.array(np.bitwise_count(one ^ other).sum(axis=1) <= allowed)
-        yield batch.select(["a", "b"]).filter(near)
+        yield batch.select(["a", "b"]).filter(pa.array(apart <= allowed))
 
 
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

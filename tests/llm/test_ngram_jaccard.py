@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
 from corvid.llm import ngram_jaccard
-from corvid.llm.ngram_jaccard import similar_documents
+from corvid.llm.ngram_jaccard import near_sketches, parity_sketch, similar_documents
 
 
 def by_all_pairs(rows):
@@ -71,6 +74,31 @@ def test_large_family_of_near_copies(spark, monkeypatch):
     assert found(similar_documents(docs)) == by_all_pairs(rows)
 
 
+def test_sketches_tell_long_texts_apart():
+    """Unrelated sets of any size differ by their sketches; similar ones do not, even with sketches of two lengths."""
+    rng = np.random.default_rng(8)
+    for size in (100, 2040, 6000, 30000):
+        tokens = rng.integers(0, 1 << 63, 3 * size).astype(np.uint64)
+        sets = [tokens[:size], tokens[size // 20 : size + size // 20], tokens[2 * size :]]
+        sets.append(tokens[: size + size // 20])
+        rows = pa.table({"n_shingles": [len(s) for s in sets], "sketch": pa.array([parity_sketch(s) for s in sets], pa.binary())})
+        near = near_sketches(rows, 80)
+        assert near(0, np.array([1, 2, 3])).tolist() == [True, False, True]
+        assert near(3, np.array([0, 2])).tolist() == [True, False]
+        assert near(0, np.array([1])).tolist() == near(3, np.array([0])).tolist() == near(0, np.array([3])).tolist() == [True]
+
+
+def test_long_texts_of_nearly_equal_length(spark):
+    """Copies that grew past a length at which sketches double are still linked."""
+    rng = random.Random(9)
+    rows = []
+    for i in range(6):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(2040 + 900 * (i % 3))]
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join([*words, *(f"n{k}" for k in range(300))]))]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    assert found(similar_documents(docs)) == by_all_pairs(rows)
+
+
 def test_tables_without_rows_or_ids(spark):
     schema = "doc_id bigint, text string"
     assert found(similar_documents(spark.createDataFrame([], schema))) == {}
