@@ -12,6 +12,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corvid.llm.storage import stored
-from corvid.llm.words import mix, slices
+from corvid.llm.words import located_words, mix, slices, text_bytes
 
 HASHED = 256
 DIMENSIONS, BITS = 4, 15
-CACHED_WORDS = 1_000_000
+#: Words that a worker knows at a time, and new ones that are encoded as one line.
+CACHED_WORDS, LINE_WORDS = 1_000_000, 200
 #: Pieces that are packed together in order of size, and sequences that stay open for later pieces.
 WINDOW, OPEN = 256, 64
 PARTITION_PIECES = 50_000
@@ -33,22 +35,62 @@ PIECE = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_token
 
 
 class WordTokenizer:
-    """Token ids of texts from those of their words; the tokenizer splits at white space, so each word needs it once."""
+    """Token ids of texts from those of their words; the tokenizer splits at white space, so each word needs it once.
+
+    Known words are kept as hashes with the place of their ids in one array, which takes a
+    tenth of the memory of a dictionary of strings.
+    """
 
     def __init__(self, definition: str, special_as_text: bool = False) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = special_as_text
-        self.known: dict[str, bytes] = {}
+        self.forget()
+
+    def forget(self) -> None:
+        self.words, self.first, self.size = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.known_ids = np.zeros(0, "<u4")
 
-    def ids(self, texts: list[str]) -> list[np.ndarray]:
+    def ids(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text; words not met before are encoded together."""
-        words = [text.replace("\n", " ").replace("\t", " ").split(" ") for text in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known = {}
-        new = list(set().union(*words).difference(self.known))
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((word, np.array(e.ids, dtype="<u4").tobytes()) for word, e in zip(new, encoded))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, own)), "<u4") for own in words]
+        if len(self.words) > CACHED_WORDS:
+            self.forget()
+        words, begins, stops, ends = located_words(texts)
+        different, example, which = np.unique(words, return_index=True, return_inverse=True)
+        at = np.searchsorted(self.words, different)
+        new = np.flatnonzero(np.append(self.words, np.uint64(0))[at] != different) if len(self.words) else np.arange(len(different))
+        if len(new):
+            raw = text_bytes(texts)[0]
+            ids, size = self.encode([raw[a:b].tobytes().decode() for a, b in zip(begins[example[new]], stops[example[new]])])
+            first = len(self.known_ids) + np.cumsum(size) - size
+            self.words, self.first, self.size = (np.insert(old, at[new], more) for old, more in ((self.words, different[new]), (self.first, first), (self.size, size)))
+            self.known_ids = np.append(self.known_ids, ids)
+            at = np.searchsorted(self.words, different)
+        first, size = self.first[at][which], self.size[at][which]
+        after = np.append(0, np.cumsum(size))
+        found = self.known_ids[np.repeat(first - after[:-1], size) + np.arange(after[-1])]
+        return [found[a:b] for a, b in zip(after[ends[:-1]], after[ends[1:]])]
+
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``words`` end to end, and how many each has.
+
+        Words are encoded as lines of many, which costs half as much as one by one; the
+        tokens' places tell their words. Lines with a token that reaches over a space are
+        encoded word by word.
+        """
+        lines = [words[i : i + LINE_WORDS] for i in range(0, len(words), LINE_WORDS)]
+        ids, sizes = [], []
+        for line, found in zip(lines, self.tokenizer.encode_batch([" ".join(line) for line in lines], add_special_tokens=False)):
+            starts = np.cumsum([0, *(len(word) + 1 for word in line)])
+            places = np.fromiter(chain.from_iterable(found.offsets), np.int64).reshape(-1, 2)
+            begin, end = (np.searchsorted(starts, place, "right") - 1 for place in (places[:, 0], places[:, 1] - 1))
+            if np.array_equal(begin, end) and (np.diff(begin) >= 0).all():
+                ids.append(np.array(found.ids, "<u4"))
+                sizes.append(np.bincount(begin, minlength=len(line)))
+            else:
+                single = [e.ids for e in self.tokenizer.encode_batch_fast(line, add_special_tokens=False)]
+                ids.append(np.array([*chain.from_iterable(single)], "<u4"))
+                sizes.append(np.array([*map(len, single)]))
+        return np.concatenate(ids), np.concatenate(sizes)
 
 
 @lru_cache(maxsize=1)
@@ -103,10 +145,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_token: int, length: int, s
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = word_tokenizer(definition.value, special_as_text)
-        for part in (x for batch in batches for x in slices(batch)):
+        for part in (x for batch in batches for x in slices(batch, most_bytes=1 << 20)):
             vectors, rows = np.zeros((part.num_rows, HASHED)), []
-            texts = [text or "" for text in part.column("text").to_pylist()]
-            for i, (doc_id, own) in enumerate(zip(part.column("doc_id").to_pylist(), words.ids(texts))):
+            for i, (doc_id, own) in enumerate(zip(part.column("doc_id").to_pylist(), words.ids(part.column("text")))):
                 ids = np.append(own, np.uint32(end_token)).astype("<u4")
                 hashed = mix(ids.astype(np.uint64) + np.uint64(1))
                 sign = (hashed >> np.uint64(63)).astype(np.float64) * 2 - 1
@@ -116,6 +157,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_token: int, length: int, s
             places, columns = curve_places(vectors), list(zip(*rows))
             arrays = [pa.array(c, pa.int64()) for c in columns[1:]]
             yield pa.RecordBatch.from_arrays([*arrays, pa.array(places[list(columns[0])])], names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "place"])
+        pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(tokenize, PIECE + ", place bigint")
 

@@ -43,7 +43,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 _VALUES = _byte_values()
-_PLAIN_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+PLAIN_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
 _POWERS: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
@@ -60,7 +60,7 @@ def byte_sums(raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sums from which ``(sums[b] - sums[a]) * inverse[a]`` hashes the bytes from a to b, and ``inverse``."""
     power, inverse = _power_tables(len(raw))
     sums = np.zeros(len(raw) + 1, dtype=np.uint64)
-    np.cumsum(_PLAIN_VALUES[raw] * power[: len(raw)], out=sums[1:])
+    np.cumsum(PLAIN_VALUES[raw] * power[: len(raw)], out=sums[1:])
     return sums, inverse
 
 
@@ -94,12 +94,19 @@ def _cut(raw: np.ndarray, start: int) -> int:
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words of ``texts`` in order, and the n + 1 offsets of each text's words.
+    """The hashes of all words of ``texts`` in order, and the n + 1 offsets of each text's words."""
+    hashes, _, _, ends = located_words(texts, _VALUES)
+    return hashes, ends
 
-    The bytes are hashed in blocks, so that the working memory follows the number of words.
+
+def located_words(texts: pa.Array, values: np.ndarray = PLAIN_VALUES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all words of ``texts`` in order, their begins and ends in the bytes, and the n + 1 offsets of each text's words.
+
+    ``values`` holds a number for each byte; by default upper and lower case differ. The bytes
+    are hashed in blocks, so that the working memory follows the number of words.
     """
     raw, ends = text_bytes(texts)
-    hashes, positions, start = [], [], 0
+    hashes, positions, closes, start = [], [], [], 0
     while start < len(raw):
         end = _cut(raw, start)
         block = raw[start:end]
@@ -114,13 +121,15 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         begins, stops = np.flatnonzero(first), np.flatnonzero(last)
         power, inverse = _power_tables(len(block))
         sums = np.zeros(len(block) + 1, dtype=np.uint64)
-        np.cumsum(_VALUES[block] * power[: len(block)], out=sums[1:])
+        np.cumsum(values[block] * power[: len(block)], out=sums[1:])
         hashes.append(mix((sums[stops] - sums[begins]) * inverse[begins]))
         positions.append(begins + start)
+        closes.append(stops + start)
         start = end
     if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(len(ends), np.int64)
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(positions), ends, "left")
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(len(ends), np.int64)
+    begins = np.concatenate(positions)
+    return np.concatenate(hashes), begins, np.concatenate(closes), np.searchsorted(begins, ends, "left")
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", most_bytes: int = 4 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:

@@ -8,10 +8,11 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
-from corvid.llm.packing import hilbert_keys, pack_documents
+from corvid.llm.packing import WordTokenizer, hilbert_keys, pack_documents
 
 
 def test_neighbours_on_the_curve_are_neighbours_in_space():
@@ -45,3 +46,16 @@ def test_all_tokens_once_without_gaps(spark, special_as_text):
         assert own.length.sum() <= 4096
     assert pieces.length.sum() >= 0.97 * 4096 * pieces.sequence_id.nunique()
     assert pack_documents(docs.limit(0)).count() == 0
+
+
+def test_known_words_are_small_and_right():
+    """Words become known once, in few bytes each, also if a token takes in the space before it."""
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    whole.add_special_tokens([AddedToken("<mark>", lstrip=True)])
+    words = WordTokenizer(whole.to_str())
+    rng = random.Random(6)
+    texts = [" ".join(rng.choice(["<mark>", "Word", "word", "".join(rng.choices("abcdeé.", k=7))]) for _ in range(400)) for _ in range(50)]
+    for _ in range(2):
+        assert [ids.tolist() for ids in words.ids(pa.array([*texts, None, ""]))] == [e.ids for e in whole.encode_batch([*texts, "", ""], add_special_tokens=False)]
+        assert len(words.words) == len(set(" ".join(texts).split(" ")))
+        assert sum(a.nbytes for a in (words.words, words.first, words.size, words.known_ids)) < 64 * len(words.words)
