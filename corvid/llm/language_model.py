@@ -1,10 +1,11 @@
 """Scores of texts under a language model that mixes bit predictors of hashed contexts.
 
-Common words are written as paths of bits in a code tree. Each bit is predicted from
-the tree alone and from counts of several contexts, hashed into tables; the predictions
-are added on the logistic scale with weights that depend on the depth in the tree and
-are refined within every text by the bits already seen. Rarer words leave the tree and
-are predicted by their exact counts, so the model is a proper distribution of texts.
+Every word is written as a path of bits in a code tree, whose leaves are the common words
+and groups of rarer ones. Each bit is predicted from the tree alone and from counts of
+several contexts, hashed into tables; the predictions are added on the logistic scale with
+weights that depend on the depth in the tree and are refined within every text by the bits
+already seen. Within its group a rarer word is told by its exact count, so the model is a
+proper distribution of texts.
 """
 
 from __future__ import annotations
@@ -23,8 +24,10 @@ from corvid.llm.storage import stored
 from corvid.llm.words import mix, slices, word_hashes
 
 END = np.uint64(0xE4D)
-#: Words that make up at least this share of all tokens are in the code tree, or in the table of counts.
+#: Words that make up at least this share of all tokens have their own leaf of the code tree, or are in the table of counts.
 TREE_SHARE, TABLE_SHARE = 2.0**-14, 2.0**-20
+#: Groups of all other words, by their hashes.
+GROUPS = 1 << 8
 CONTEXTS = 3
 SLOTS = 1 << 20
 COUNTER_BLOCK = 1 << 15
@@ -66,39 +69,49 @@ def code_tree(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
 
 @dataclass
 class MixingModel:
-    """Bounded tables: the common words with their counts, the code tree, and the contexts' counters."""
+    """Bounded tables: the common words with their counts, the code tree, and the contexts' counters.
+
+    ``masses`` are the smoothed counts of the groups of words that are not common, one that
+    was never seen in each included; by default there is one group.
+    """
 
     words: np.ndarray
     counts: np.ndarray
     total: int
     different: int
+    masses: np.ndarray | None = None
     counters: np.ndarray = field(default_factory=lambda: np.zeros((CONTEXTS, SLOTS, 2), np.float32))
 
     def __post_init__(self) -> None:
         common = np.flatnonzero(self.counts >= max(2, self.total * TREE_SHARE))
         common = common[np.lexsort((self.words[common], -self.counts[common]))]
-        #: The symbol of each word of the table: its rank in the tree, or the symbol of all others.
-        self.symbols = np.full(len(self.words), len(common), np.int32)
-        self.symbols[common] = np.arange(len(common))
         self.other = len(common)
-        outside = self.total - int(self.counts[common].sum())
-        self.tree = code_tree(np.append(self.counts[common], max(outside, 1)))
+        if self.masses is None:
+            outside = self.total - int(self.counts[common].sum())
+            self.masses = np.array([outside + ALPHA * (self.different - len(common) + 1)])
+        #: The symbol of each word of the table: its rank among the common ones, or that of its group.
+        self.symbols = self.group_symbols(self.words)
+        self.symbols[common] = np.arange(len(common))
+        self.tree = code_tree(np.append(self.counts[common], np.maximum(self.masses, 1)))
         self.base_mass = self.total + ALPHA * (self.different + 1)
-        self.outside_mass = outside + ALPHA * (self.different - len(common) + 1)
+
+    def group_symbols(self, words: np.ndarray) -> np.ndarray:
+        """The symbols of the groups, a power of two in number, that ``words`` fall into."""
+        return (words & np.uint64(len(self.masses) - 1)).astype(np.int32) + np.int32(self.other)
 
     def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each token's symbol, and its count (0 if it is not in the table)."""
         if not len(self.words):
-            return np.zeros(len(tokens), np.int32), np.zeros(len(tokens), np.int64)
+            return self.group_symbols(tokens), np.zeros(len(tokens), np.int64)
         at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
         known = self.words[at] == tokens
-        return np.where(known, self.symbols[at], self.other).astype(np.int32), np.where(known, self.counts[at], 0)
+        return np.where(known, self.symbols[at], self.group_symbols(tokens)), np.where(known, self.counts[at], 0)
 
     def events(self, symbols: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
         """The bits of all tokens: token number, node, bit, depth, and the slot in each context's table.
 
         The contexts are the last very common word (which tells the language), the
-        previous word, and the two previous words, each cut to the commonest ones.
+        previous word, and the two previous words. Rarer words stand for their groups.
         """
         starts, nodes, bits, _ = self.tree
         lengths = starts[symbols + 1] - starts[symbols]
@@ -107,12 +120,15 @@ class MixingModel:
         at = starts[symbols][token] + depth
         first = np.zeros(len(symbols), bool)
         first[ends[:-1]] = True
-        previous = np.where(first, 255, np.minimum(np.append(255, symbols[:-1]), 254))
-        second = np.where(first, 255, np.append(255, previous[:-1]))
+        none = self.other + len(self.masses)
+        previous = np.where(first, none, np.append(none, symbols[:-1]))
         marks = np.where((previous < 48) | first, np.arange(len(symbols)), 0)
-        marker = np.minimum(previous[np.maximum.accumulate(marks)], 63)
-        contexts = (marker, 64 + previous, 512 + np.minimum(previous, 40) * 41 + np.minimum(second, 40))
-        slots = [(mix((c[token].astype(np.uint64) << np.uint64(20)) | nodes[at].astype(np.uint64)) & np.uint64(SLOTS - 1)).astype(np.int32) for c in contexts]
+        marker = np.minimum(previous[np.maximum.accumulate(marks)], 63).astype(np.uint64)
+        last = mix(previous.astype(np.uint64) + np.uint64(64))
+        second = np.where(first, np.uint64(0), np.append(np.uint64(0), last[:-1]))
+        contexts = (mix(marker), last, mix(last + (second >> np.uint64(1))))
+        step = nodes[at].astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        slots = [(mix(c[token] + step) & np.uint64(SLOTS - 1)).astype(np.int32) for c in contexts]
         return token, nodes[at], bits[at], np.minimum(depth, DEPTHS - 1), slots
 
     def tree_log10(self, symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -170,7 +186,12 @@ def learn_model(docs: DataFrame) -> tuple[MixingModel, DataFrame]:
     table = counts.where(F.col("n") >= max(2, total * TABLE_SHARE)).toArrow()
     words = table.column("word").to_numpy().view(np.uint64)
     order = np.argsort(words)
-    model = MixingModel(words[order], table.column("n").to_numpy()[order], total, different)
+    # Every group has room for one word that was never seen.
+    rarer = counts.where(F.col("n") < max(2, total * TREE_SHARE)).groupBy(F.col("word").bitwiseAND(F.lit(GROUPS - 1)).alias("group"))
+    masses = np.full(GROUPS, ALPHA)
+    for row in rarer.agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+        masses[row["group"]] += row["n"] + ALPHA * row["words"]
+    model = MixingModel(words[order], table.column("n").to_numpy()[order], total, different, masses)
     shared = spark.sparkContext.broadcast(model)
 
     def count_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -221,7 +242,8 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
             symbols, seen = model.look_up(tokens)
             text = np.repeat(np.arange(part.num_rows), np.diff(ends))
             chances = np.log10(seen + ALPHA)
-            tabled, outside = seen > 0, symbols == model.other
+            tabled, outside = seen > 0, symbols >= model.other
+            groups = np.log10(model.masses)[np.maximum(symbols - model.other, 0)]
             total = lambda values, where: np.bincount(text[where], values[where] if values is not None else None, part.num_rows)
             rare = [np.unique(tokens[a:b][~tabled[a:b]], return_counts=True) for a, b in zip(ends[:-1], ends[1:])]
             columns = {
@@ -230,7 +252,7 @@ def score_texts(docs: DataFrame, learn_from: Column) -> DataFrame:
                 "n_bytes": pa.array([len((t.as_py() or "").encode()) for t in part.column("text")], pa.int64()),
                 "n_known": pa.array(total(None, tabled)),
                 "base": pa.array(total(chances, tabled) - np.diff(ends) * np.log10(model.base_mass)),
-                "mixed": pa.array(model.tree_log10(symbols, ends) + total(chances, tabled & outside) - total(None, outside) * np.log10(model.outside_mass)),
+                "mixed": pa.array(model.tree_log10(symbols, ends) + total(chances, tabled & outside) - total(groups, outside)),
                 "rare": pa.array([r[0].view(np.int64) for r in rare], pa.list_(pa.int64())),
                 "times": pa.array([r[1] for r in rare], pa.list_(pa.int64())),
             }

@@ -32,6 +32,28 @@ def test_next_symbols_add_up_to_one():
     assert sum(chances) == pytest.approx(1, abs=1e-4)
 
 
+def test_rarer_words_follow_from_the_words_before():
+    """A word too rare for a leaf of its own is more likely after the word that it was seen with."""
+    rare = np.arange(100, 164, dtype=np.uint64)
+    words, counts = np.append(np.array([1, 2], np.uint64), rare), np.append([40_000, 40_000], np.ones(64, np.int64))
+    masses = np.full(4, 16 + 0.1 * 17)
+    model = MixingModel(words, counts, int(counts.sum()), len(words), masses)
+    seen = model.look_up(np.tile(np.array([1, 100, 2, 101], np.uint64), 200))[0]
+    _, _, bits, _, slots = model.events(seen, np.array([0, len(seen)]))
+    for k, slot in enumerate(slots):
+        np.add.at(model.counters[k], (slot, bits), 1)
+
+    def chances(before: int) -> list[float]:
+        first = model.look_up(np.array([before], np.uint64))[0]
+        known = model.tree_log10(first, np.array([0, 1]))[0]
+        return [10 ** (model.tree_log10(np.append(first, s).astype(np.int32), np.array([0, 2]))[0] - known) for s in range(6)]
+
+    one, two = chances(1), chances(2)
+    assert sum(one) == pytest.approx(1, abs=1e-4) and sum(two) == pytest.approx(1, abs=1e-4)
+    own, other = model.look_up(np.array([100, 101], np.uint64))[0]
+    assert one[own] > 5 * two[own] and two[other] > 5 * one[other]
+
+
 def test_scores(spark):
     rng = random.Random(8)
     halves = {0: ["the", "of", "and", "to"], 1: ["le", "de", "et", "un"]}
