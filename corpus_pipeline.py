@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corvid.llm.language_id import UNDETERMINED, identify_languages, learn_languages
-from corvid.llm.ngram_jaccard import similar_documents
+from corvid.llm.ngram_jaccard import BROADCAST_ROWS, similar_documents
 from corvid.llm.packing import pack_documents
 from corvid.llm.personal_data import find_personal_data
 from corvid.llm.queries import held_out
@@ -35,9 +35,13 @@ def one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     row = F.monotonically_increasing_id().alias("doc_id")
     numbered = stored(docs.select(row, F.struct(*docs.columns).alias("document")), "numbered-documents")
     classes = similar_documents(numbered.select("doc_id", "document.text"))
-    # Stored, the numbers have a known size, and texts are not shuffled to meet a small table.
-    first = stored(classes.where("doc_id = component_id").select("doc_id"), "kept-documents")
-    return numbered.join(first, "doc_id", "left_semi").select("document.*")
+    # Rows are numbered without gaps within a partition, so a bit for each tells which ones stay.
+    # That table is small enough to be sent to the texts, which are then not shuffled.
+    first = classes.where("doc_id = component_id").groupBy(F.expr("doc_id div 64").alias("block"))
+    kept = stored(first.agg(F.expr("bit_or(shiftleft(1L, cast(doc_id % 64 as int)))").alias("bits")), "kept-documents")
+    known = F.broadcast(kept) if kept.count() <= BROADCAST_ROWS else kept
+    met = numbered.join(known, F.expr("doc_id div 64 = block"))
+    return met.where("bit_get(bits, cast(doc_id % 64 as int)) = 1").select("document.*")
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -35,6 +35,18 @@ def test_different_texts_stay_whatever_their_ids(spark):
     assert {r.text for r in kept} - {texts[2] + " ka", texts[2]} == {texts[0], texts[1], None, ""}
 
 
+def test_texts_are_not_shuffled_to_the_kept_documents(spark):
+    docs = table(spark, [(i, sentence(i % 300), "a") for i in range(400)]).repartition(3)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64")
+    try:
+        kept = P.one_of_each_class(spark, docs, "")
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.text for r in kept.collect()) == sorted(sentence(i) for i in range(300))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_documents_without_letters_go_and_missing_languages_are_filled_in(spark):
     docs = table(spark, [(i, sentence(i), "a") for i in range(20)] + [(20, None, "a"), (21, "123 !", "a")])
     docs = docs.withColumn("lang", F.expr("if(doc_id = 3, null, lang)"))
